@@ -1,0 +1,25 @@
+"""Settings shared by the analysis of documents and queries."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class AnalyzerSettings:
+    """How text becomes terms and how document frequency is counted.
+
+    stop_lang: language of the stop list applied case-sensitively (None: no stop words).
+    lemmatize: replace tokens by their lexicon lemma before stop-word removal.
+    df_mode: ``"token"`` counts documents holding the term; ``"substring"`` counts
+        documents whose raw text contains the term anywhere, as the original
+        program did.
+    """
+
+    stop_lang: str | None = "en"
+    lemmatize: bool = False
+    df_mode: str = "token"
+
+    def __post_init__(self):
+        if self.df_mode not in ("token", "substring"):
+            raise ValueError(f"df_mode must be 'token' or 'substring', not {self.df_mode!r}")
