@@ -1,7 +1,8 @@
 """Reference SQL for DuckDB: independent statements of what some queries return.
 
-Each ``<query>.sql`` file beside this module reads the input tables as views
-named after them.  The files use three placeholders for the character classes
+Each ``sql/<query>.sql`` file reads the input tables as views named after
+them.  ``{index_ctes}`` stands for the shared analysis, weighting and scoring
+steps of ``sql/_index_ctes.sql``; three more placeholders for the character classes
 that the Spark expressions also use (``{punct}``, ``{digits}``, ``{space}``),
 so both engines clean and split text with the same characters.
 """
@@ -16,9 +17,11 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 def render(template: str) -> str:
-    """Fill the character-class placeholders of a SQL template."""
+    """Fill the shared index steps and the character-class placeholders of a SQL template."""
+    shared = (SQL_DIR / "_index_ctes.sql").read_text().rstrip()
     return (
-        template.replace("{punct}", punctuation_class())
+        template.replace("{index_ctes}", shared)
+        .replace("{punct}", punctuation_class())
         .replace("{digits}", digit_class())
         .replace("{space}", whitespace_body())
     )
@@ -28,4 +31,6 @@ def reference_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for every ``.sql`` file in the ``sql`` folder."""
     if not SQL_DIR.is_dir():
         return {}
-    return {p.stem: render(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {
+        p.stem: render(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")
+    }
