@@ -56,7 +56,8 @@ def corpus_index(files: DataFrame, stop_words: DataFrame, df_mode: str = "token"
     """Analyse the latest version of every file and weight its terms by TF-IDF.
 
     ``df_mode="substring"`` counts a term's documents by substring search in the
-    raw texts, as the original program did; ``"token"`` counts documents that
+    raw texts (a looser count that also matches terms inside longer words);
+    ``"token"`` counts documents that
     hold the term.
     """
     texts = corpus_texts(files)

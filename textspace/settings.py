@@ -12,8 +12,8 @@ class AnalyzerSettings:
     stop_lang: language of the stop list applied case-sensitively (None: no stop words).
     lemmatize: replace tokens by their lexicon lemma before stop-word removal.
     df_mode: ``"token"`` counts documents holding the term; ``"substring"`` counts
-        documents whose raw text contains the term anywhere, as the original
-        program did.
+        documents whose raw text contains the term anywhere, inside longer
+        words too.
     """
 
     stop_lang: str | None = "en"
