@@ -11,7 +11,7 @@ doc_tokens AS (
         regexp_extract_all(
             regexp_replace(regexp_replace(regexp_replace(text, '{punct}', '', 'g'), '{digits}', '', 'g'), '([“”])', ' \1 ', 'g'),
             '[^{space}]+'),
-        x -> CASE WHEN x IN ('cannot', 'gonna', 'gotta', 'wanna') THEN [x[1:3], x[4:]] ELSE [x] END)) AS toks
+        lambda x: CASE WHEN x IN ('cannot', 'gonna', 'gotta', 'wanna') THEN [x[1:3], x[4:]] ELSE [x] END)) AS toks
     FROM texts
 ),
 doc_token_rows AS (
@@ -49,7 +49,7 @@ q_tokens AS (
         regexp_extract_all(
             regexp_replace(regexp_replace(regexp_replace(text, '{punct}', '', 'g'), '{digits}', '', 'g'), '([“”])', ' \1 ', 'g'),
             '[^{space}]+'),
-        x -> CASE WHEN x IN ('cannot', 'gonna', 'gotta', 'wanna') THEN [x[1:3], x[4:]] ELSE [x] END)) AS toks
+        lambda x: CASE WHEN x IN ('cannot', 'gonna', 'gotta', 'wanna') THEN [x[1:3], x[4:]] ELSE [x] END)) AS toks
     FROM queries
 ),
 q_terms AS (
