@@ -96,13 +96,23 @@ def raw_token_pattern() -> str:
 
 
 def strip_punctuation(text: Column) -> Column:
-    """Delete the 32 ASCII punctuation marks; ``re-shoot`` becomes ``reshoot``."""
-    return F.regexp_replace(text, punctuation_class(), "")
+    """Delete the 32 ASCII punctuation marks; ``re-shoot`` becomes ``reshoot``.
+
+    ``translate`` maps each character through a lookup table, which is much
+    cheaper than a regular expression over long texts.
+    """
+    return F.translate(text, ASCII_PUNCTUATION, "")
+
+
+@lru_cache(maxsize=None)
+def digit_characters() -> str:
+    """Every character for which Python's ``str.isdigit`` is true, in code point order."""
+    return "".join(chr(c) for c in range(0x110000) if chr(c).isdigit())
 
 
 def strip_digits(text: Column) -> Column:
-    """Delete every character that Python's ``str.isdigit`` accepts (², ³ included)."""
-    return F.regexp_replace(text, digit_class(), "")
+    """Delete every character that Python's ``str.isdigit`` accepts (² and ³ included)."""
+    return F.translate(text, digit_characters(), "")
 
 
 def clean_text(text: Column) -> Column:

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from textspace.operators.analysis import analyze
 from textspace.operators.search import query_norms
 from textspace.operators.weighting import (
+    df_token,
     doc_norms,
     idf_from_df,
-    index_from_terms,
+    log_tf,
     query_weights,
+    raw_tf,
     substring_df,
     tfidf,
-    raw_tf,
-    log_tf,
     doc_count,
 )
-from textspace.session import read_table
+from textspace.session import cut_lineage, read_table
 from textspace.sources.corpus import clean_queries, corpus_texts
 
 
@@ -56,20 +56,26 @@ def corpus_index(files: DataFrame, stop_words: DataFrame, df_mode: str = "token"
     """Analyse the latest version of every file and weight its terms by TF-IDF.
 
     ``df_mode="substring"`` counts a term's documents by substring search in the
-    raw texts (a looser count that also matches terms inside longer words);
-    ``"token"`` counts documents that
-    hold the term.
+    raw texts (so a term also counts documents where it sits inside a longer
+    word); ``"token"`` counts documents that hold the term.
+
+    The index and the document norms are written once to the shared checkpoint
+    folder and read back, so jobs that use them in several branches of a plan
+    do not analyse the corpus again for each branch.
     """
     texts = corpus_texts(files)
     terms = analyze(texts, stop_words, "en")
+    # The term counts feed both the document frequencies and the weights; they are
+    # written once so the analysis is not repeated for the second use.
+    counts = cut_lineage(raw_tf(terms).withColumn("tf", log_tf(F.col("n"))), "term_counts")
     if df_mode == "substring":
-        counts = raw_tf(terms).withColumn("tf", log_tf(F.col("n")))
         df = substring_df(texts, counts.select("term").distinct())
-        idf = idf_from_df(df, doc_count(texts))
-        index = tfidf(counts, idf)
     else:
-        index, idf = index_from_terms(terms, texts)
-    return CorpusIndex(texts, terms, index, idf, doc_norms(index, texts))
+        df = df_token(counts)
+    index = cut_lineage(tfidf(counts, idf_from_df(df, doc_count(texts))), "index")
+    idf = index.groupBy("term").agg(F.max("df").alias("df"), F.max("idf").alias("idf"))
+    norms = cut_lineage(doc_norms(index, texts), "norms")
+    return CorpusIndex(texts, terms, index, idf, norms)
 
 
 def load_corpus_index(spark: SparkSession, folder: str, df_mode: str = "token") -> CorpusIndex:

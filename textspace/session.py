@@ -43,13 +43,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/textspace/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint root and read it back.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The result has no lineage to recompute: a lost executor re-reads the written
+    files instead of repeating the work.  Unlike ``DataFrame.checkpoint``, which
+    computes its input once for the action and again for the write, the input
+    is computed exactly once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
