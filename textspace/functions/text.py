@@ -67,18 +67,6 @@ def whitespace_body() -> str:
     return _class_body(str.isspace)
 
 
-@lru_cache(maxsize=None)
-def word_body() -> str:
-    """Class body of Python's word characters: ``str.isalnum`` or underscore."""
-    return _class_body(lambda c: c.isalnum() or c == "_")
-
-
-@lru_cache(maxsize=None)
-def decimal_body() -> str:
-    """Class body of decimal digits (``str.isdecimal``)."""
-    return _class_body(str.isdecimal)
-
-
 @lru_cache(maxsize=None)
 def non_space_run() -> str:
     """Pattern of one maximal run of non-whitespace characters."""
@@ -88,9 +76,14 @@ def non_space_run() -> str:
 @lru_cache(maxsize=None)
 def raw_token_pattern() -> str:
     """One raw token: a word with inner apostrophes, hyphens or decimal points, or any
-    other single non-whitespace character."""
-    w = f"[{word_body()}]"
-    d = f"[{decimal_body()}]"
+    other single non-whitespace character.
+
+    Word characters are Unicode letters, numbers and the underscore, written as
+    Java's Unicode property classes: a class listing every alphanumeric range
+    would be tested range by range for each character, about eighty times slower.
+    """
+    w = r"[\p{L}\p{N}_]"
+    d = r"\p{Nd}"
     word = f"{w}+(?:(?:['-]|(?<={d})\\.(?={d})){w}+)*"
     return f"{word}|[^{whitespace_body()}]"
 

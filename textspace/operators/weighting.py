@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textspace.functions.numeric import r3, to_milli
-from textspace.functions.text import digit_class, punctuation_class, whitespace_body
+from textspace.functions.text import ASCII_PUNCTUATION, digit_characters, non_space_run
 
 # Runs up to this length are expanded into all their substrings when counting
 # document frequency by substring; longer terms are matched by a containment join.
@@ -136,9 +136,12 @@ def substring_df(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     and equi-joined to the vocabulary; longer terms, which are rare, are matched
     against the long runs with a containment join.  Terms found nowhere get 0.
     """
-    run_pattern = "[^" + whitespace_body() + punctuation_class()[1:-1] + digit_class()[1:-1] + "]+"
+    # Punctuation and digits become spaces (a per-character table lookup), so the
+    # runs are the maximal non-whitespace stretches of the result.
+    breaks = ASCII_PUNCTUATION + digit_characters()
+    spaced = F.translate("text", breaks, " " * len(breaks))
     runs = texts.select(
-        "doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(run_pattern), 0))).alias("run")
+        "doc_id", F.explode(F.array_distinct(F.regexp_extract_all(spaced, F.lit(non_space_run()), 0))).alias("run")
     )
     distinct_runs = runs.select("run").distinct().withColumn("len", F.length("run"))
     terms = vocab.select("term").distinct().withColumn("tlen", F.length("term"))
