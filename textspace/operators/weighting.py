@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textspace.functions.numeric import r3, to_milli
+from textspace.session import cut_lineage
 from textspace.functions.text import ASCII_PUNCTUATION, digit_characters, non_space_run
 
 # Runs up to this length are expanded into all their substrings when counting
@@ -140,8 +141,12 @@ def substring_df(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     # runs are the maximal non-whitespace stretches of the result.
     breaks = ASCII_PUNCTUATION + digit_characters()
     spaced = F.translate("text", breaks, " " * len(breaks))
-    runs = texts.select(
-        "doc_id", F.explode(F.array_distinct(F.regexp_extract_all(spaced, F.lit(non_space_run()), 0))).alias("run")
+    # Written once: the runs feed both the substring expansion and the join back to documents.
+    runs = cut_lineage(
+        texts.select(
+            "doc_id", F.explode(F.array_distinct(F.regexp_extract_all(spaced, F.lit(non_space_run()), 0))).alias("run")
+        ),
+        "text_runs",
     )
     distinct_runs = runs.select("run").distinct().withColumn("len", F.length("run"))
     terms = vocab.select("term").distinct().withColumn("tlen", F.length("term"))
