@@ -74,8 +74,9 @@ def non_space_run() -> str:
 
 
 @lru_cache(maxsize=None)
-def raw_token_pattern() -> str:
-    """One raw token: a word with inner apostrophes, hyphens or decimal points, or any
+def raw_token_pattern(decimal_points: bool = True) -> str:
+    """One raw token: a word with inner apostrophes or hyphens (and, with
+    ``decimal_points``, a point between digits, so ``3.14`` stays whole), or any
     other single non-whitespace character.
 
     Word characters are Unicode letters, numbers and the underscore, written as
@@ -84,7 +85,8 @@ def raw_token_pattern() -> str:
     """
     w = r"[\p{L}\p{N}_]"
     d = r"\p{Nd}"
-    word = f"{w}+(?:(?:['-]|(?<={d})\\.(?={d})){w}+)*"
+    joiner = f"['-]|(?<={d})\\.(?={d})" if decimal_points else "['-]"
+    word = f"{w}+(?:(?:{joiner}){w}+)*"
     return f"{word}|[^{whitespace_body()}]"
 
 
@@ -138,10 +140,10 @@ def clean_tokens(text: Column) -> Column:
     return split_clean_tokens(clean_text(F.coalesce(text, F.lit(""))))
 
 
-def raw_tokens(text: Column) -> Column:
+def raw_tokens(text: Column, decimal_points: bool = True) -> Column:
     """Raw tokens of uncleaned text: words, numbers, clitics and single symbols."""
     runs = F.regexp_extract_all(
-        F.coalesce(text, F.lit("")), F.lit(raw_token_pattern()), 0
+        F.coalesce(text, F.lit("")), F.lit(raw_token_pattern(decimal_points)), 0
     )
     clitic = "^(.+?)(" + "|".join(CLITICS) + ")$"
     return F.flatten(

@@ -30,9 +30,9 @@ def clean_token_rows(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return texts.select(id_col, F.posexplode(clean_tokens(F.col("text"))).alias("pos", "token"))
 
 
-def raw_token_rows(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def raw_token_rows(texts: DataFrame, id_col: str = "doc_id", decimal_points: bool = True) -> DataFrame:
     """``(id, pos, token)`` of the raw tokens (words, numbers, clitics, symbols)."""
-    return texts.select(id_col, F.posexplode(raw_tokens(F.col("text"))).alias("pos", "token"))
+    return texts.select(id_col, F.posexplode(raw_tokens(F.col("text"), decimal_points)).alias("pos", "token"))
 
 
 def lexicon_conflicts(lexicon: DataFrame) -> DataFrame:

@@ -197,7 +197,9 @@ def word_frequency_report(spark: SparkSession, folder: str, out_dir: str | None
     total tokens and distinct terms.
     """
     texts = corpus.corpus_texts(_files(spark, folder))
-    freqs = token_frequencies(raw_token_rows(texts))
+    # The report splits numbers at decimal points: only letters, digits, underscores
+    # and inner apostrophes or hyphens join characters into one token.
+    freqs = token_frequencies(raw_token_rows(texts, decimal_points=False))
     out = out_dir or work_dir(spark, "word_frequency_report")
     freqs.write.mode("overwrite").parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
