@@ -149,9 +149,14 @@ def ingest_pdf_corpus(spark: SparkSession, folder: str, out_dir: str | None = No
     row with the error and null text; the job itself never fails on them.
     """
     pdfs = table(spark, folder, "pdf_files")
-    extracted = extract_texts(pdfs.repartition(spark.sparkContext.defaultParallelism, "path"))
+    # A large folder of files is already split across many scan tasks; only a
+    # table read as a few partitions is spread out before the costly extraction.
+    parallelism = spark.sparkContext.defaultParallelism
+    if pdfs.rdd.getNumPartitions() < parallelism:
+        pdfs = pdfs.repartition(parallelism, "path")
+    extracted = extract_texts(pdfs, keep=("length", "modified_at"))
     out = out_dir or work_dir(spark, "ingest_pdf_corpus")
-    extracted.join(pdfs.select("path", "length", "modified_at"), "path").write.mode("overwrite").parquet(f"{out}/pdf_texts")
+    extracted.write.mode("overwrite").parquet(f"{out}/pdf_texts")
     return spark.read.parquet(f"{out}/pdf_texts")
 
 
