@@ -143,7 +143,11 @@ def nearest(
         ).alias("bound"),
     )
     max_bound = bounds.agg(F.max("bound")).scalar()
-    prefix = dn.where(F.col("ss").cast("double") <= max_bound)
+    # Documents with equal ss lie equally far from every query, so only the k
+    # lowest doc_ids of each ss value can be among the k nearest.  The group
+    # limit runs before the shuffle, so even a third of the corpus sharing one
+    # ss (empty documents) moves only k rows per task.
+    prefix = ranked(dn.where(F.col("ss").cast("double") <= max_bound), "ss", [F.asc("doc_id")], k).drop("rank")
     plain = (
         broadcast_if_small(bounds, max_broadcast_rows)
         .join(prefix, F.col("ss").cast("double") <= F.col("bound"))
