@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textspace.functions.text import is_blank
 
-FILE_COLUMNS = ("path", "collection", "label", "text", "n_bytes", "ingested_at")
-
 # Files arriving more than this long after their modification time count as late.
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -20,7 +18,7 @@ def latest_versions(files: DataFrame) -> DataFrame:
     aggregation combines rows map-side before the shuffle, so a file delivered
     many times costs one row per input partition, not one per delivery.
     """
-    cols = [c for c in FILE_COLUMNS if c in files.columns]
+    cols = [c for c in files.columns if c not in ("doc_id", "modified_at")]
     agg = files.groupBy("doc_id").agg(
         F.max_by(F.struct(*cols), "modified_at").alias("v"),
         F.max("modified_at").alias("modified_at"),
@@ -115,19 +113,35 @@ def doc_ordinals(files: DataFrame) -> DataFrame:
     )
 
 
+def row_key(files: DataFrame) -> list[Column]:
+    """Columns that tell complete rows apart without moving their text.
+
+    ``doc_id`` and ``modified_at`` plus a 64-bit hash of every column: two rows
+    with the same key are copies (a collision would need equal doc_id and
+    modified_at as well as equal hashes), and counting distinct keys shuffles a
+    few bytes per row instead of the whole text.
+    """
+    return [F.col("doc_id"), F.col("modified_at"), F.xxhash64(*[F.col(c) for c in files.columns]).alias("_row_hash")]
+
+
 def quarantine(files: DataFrame) -> DataFrame:
-    """Latest versions whose text could not be read, with path and reason."""
-    latest = latest_versions(files.select("doc_id", "path", "text", "n_bytes", "modified_at"))
-    return latest.where(F.col("text").isNull()).select(
+    """Latest versions whose text could not be read, with path and reason.
+
+    Only a null flag travels through the shuffle, not the text itself.
+    """
+    flagged = files.select("doc_id", "path", "n_bytes", "modified_at", F.col("text").isNull().alias("null_text"))
+    latest = latest_versions(flagged)
+    return latest.where(F.col("null_text")).select(
         "doc_id", "path", "n_bytes", "modified_at", F.lit("unreadable: null text").alias("reason")
     )
 
 
 def redelivered_count(files: DataFrame) -> DataFrame:
-    """One row: input rows minus distinct rows, i.e. exact redeliveries."""
-    return files.agg(F.count("*").alias("rows")).crossJoin(
-        files.distinct().agg(F.count("*").alias("distinct_rows"))
-    ).select((F.col("rows") - F.col("distinct_rows")).alias("redelivered"))
+    """One row: input rows minus distinct complete rows, i.e. exact redeliveries."""
+    distinct_rows = files.select(*row_key(files)).distinct().agg(F.count("*").alias("distinct_rows"))
+    return files.agg(F.count("*").alias("rows")).crossJoin(distinct_rows).select(
+        (F.col("rows") - F.col("distinct_rows")).alias("redelivered")
+    )
 
 
 def labeled_files(files: DataFrame) -> DataFrame:
@@ -175,7 +189,9 @@ def file_audit(files: DataFrame) -> DataFrame:
             F.when(F.col("ingested_at") > F.col("modified_at") + F.expr(LATE_AFTER), 1)
         ).alias("late"),
     )
-    distinct_rows = files.distinct().groupBy("collection").agg(F.count("*").alias("_distinct"))
+    distinct_rows = (
+        files.select("collection", *row_key(files)).distinct().groupBy("collection").agg(F.count("*").alias("_distinct"))
+    )
     pairs = (
         files.select("collection", "doc_id", "modified_at")
         .distinct()
