@@ -24,6 +24,19 @@ def raw_tf(terms: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return terms.groupBy(id_col, "term").agg(F.count("*").alias("n"))
 
 
+def term_counts(terms: DataFrame) -> DataFrame:
+    """``(doc_id, term, n, first_pos, tf)``: counts with the term's first position in the document.
+
+    Keeping ``first_pos`` costs nothing in the same aggregation and lets the
+    vocabulary be numbered from the counts, without analysing the texts again.
+    """
+    return (
+        terms.groupBy("doc_id", "term")
+        .agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
+        .withColumn("tf", log_tf(F.col("n")))
+    )
+
+
 def log_tf(n: Column) -> Column:
     """r3(1 + log10(n)) for n >= 1."""
     return r3(F.lit(1.0) + F.log10(n.cast("double")))
@@ -114,12 +127,15 @@ def query_weights(query_terms: DataFrame, idf: DataFrame) -> DataFrame:
 def vocabulary(terms: DataFrame) -> DataFrame:
     """``(term_id, term, first_doc_id, first_pos)`` numbered by first appearance.
 
-    The first occurrence per term is a partial aggregation; numbering uses the
-    distributed ordinal helper instead of a global window.
+    ``terms`` is either the term stream ``(doc_id, pos, term)`` or the counts of
+    :func:`term_counts` ``(doc_id, term, first_pos)``.  The first occurrence per
+    term is a partial aggregation; numbering uses the distributed ordinal helper
+    instead of a global window.
     """
     from textspace.sources.corpus import with_ordinal
 
-    first = terms.groupBy("term").agg(F.min(F.struct("doc_id", "pos")).alias("f")).select(
+    pos = "first_pos" if "first_pos" in terms.columns else "pos"
+    first = terms.groupBy("term").agg(F.min(F.struct("doc_id", F.col(pos).alias("pos"))).alias("f")).select(
         "term", F.col("f.doc_id").alias("first_doc_id"), F.col("f.pos").alias("first_pos")
     )
     numbered = with_ordinal(first, ["first_doc_id", "first_pos"], "term_id")

@@ -13,10 +13,9 @@ from textspace.operators.weighting import (
     df_token,
     doc_norms,
     idf_from_df,
-    log_tf,
     query_weights,
-    raw_tf,
     substring_df,
+    term_counts,
     tfidf,
     doc_count,
 )
@@ -40,6 +39,7 @@ class CorpusIndex:
 
     texts: ``(doc_id, text)`` latest versions, null text as empty.
     terms: ``(doc_id, pos, term)`` analysed term stream.
+    counts: ``(doc_id, term, n, first_pos, tf)`` written term counts.
     index: ``(doc_id, term, n, tf, df, idf, weight, w)``.
     idf: ``(term, df, idf)``.
     norms: ``(doc_id, n_terms, ss, norm)`` for every document.
@@ -47,6 +47,7 @@ class CorpusIndex:
 
     texts: DataFrame
     terms: DataFrame
+    counts: DataFrame
     index: DataFrame
     idf: DataFrame
     norms: DataFrame
@@ -67,7 +68,7 @@ def corpus_index(files: DataFrame, stop_words: DataFrame, df_mode: str = "token"
     terms = analyze(texts, stop_words, "en")
     # The term counts feed both the document frequencies and the weights; they are
     # written once so the analysis is not repeated for the second use.
-    counts = cut_lineage(raw_tf(terms).withColumn("tf", log_tf(F.col("n"))), "term_counts")
+    counts = cut_lineage(term_counts(terms), "term_counts")
     if df_mode == "substring":
         df = substring_df(texts, counts.select("term").distinct())
     else:
@@ -75,7 +76,7 @@ def corpus_index(files: DataFrame, stop_words: DataFrame, df_mode: str = "token"
     index = cut_lineage(tfidf(counts, idf_from_df(df, doc_count(texts))), "index")
     idf = index.groupBy("term").agg(F.max("df").alias("df"), F.max("idf").alias("idf"))
     norms = cut_lineage(doc_norms(index, texts), "norms")
-    return CorpusIndex(texts, terms, index, idf, norms)
+    return CorpusIndex(texts, terms, counts, index, idf, norms)
 
 
 def load_corpus_index(spark: SparkSession, folder: str, df_mode: str = "token") -> CorpusIndex:
