@@ -1,9 +1,9 @@
 """Reading corpora from folder trees of text files and writing frequency files.
 
-A file becomes one row ``(path, text)`` via Spark's whole-text reader; the
-path comes from the hidden ``_metadata`` column and is percent-decoded before
-it is used for labels or ordering.  Empty files are kept (the text reader
-skips them), because they still count as documents.
+A file becomes one row ``(path, text)`` via Spark's binary-file source, which
+lists folders in parallel; the path is percent-decoded before it is used for
+labels or ordering.  Spark's file sources skip zero-byte files, so an empty
+file is not part of the read.
 """
 
 from __future__ import annotations
@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _decoded_path(col: str = "_metadata.file_path") -> F.Column:
-    return F.url_decode(F.regexp_replace(F.col(col), r"^file:(//)?", ""))
-
-
 def read_text_files(spark: SparkSession, root: str, glob: str = "*.txt", recursive: bool = True) -> DataFrame:
     """``(path, text, n_bytes, modified_at)`` of every file under ``root`` matching ``glob``.
 
-    Contents come from the binary-file source, which lists files in parallel
-    and keeps empty ones, and are decoded as UTF-8 by Spark.
+    Contents come from the binary-file source, which lists files in parallel,
+    and are decoded as UTF-8 by Spark.  Zero-byte files are skipped by Spark.
     """
     raw = (
         spark.read.format("binaryFile")
