@@ -81,3 +81,16 @@ def test_dense_pair_measures(spark):
     assert norms[1] == pytest.approx(math.sqrt(5)) and norms[3] == 0.0
     cos = {(r[0], r[1]): r[-1] for r in vectors.pair_cosine(vecs).collect()}
     assert cos[(1, 2)] == pytest.approx(8 / (math.sqrt(5) * 5))
+
+
+def test_centroid_top_terms_match_mean_unit_vectors(spark):
+    units = [(1, "a", 0.6), (1, "b", 0.8), (2, "a", 1.0), (3, "c", 0.28), (3, "d", 0.96), (4, "b", 1.0)]
+    assign = [(1, 0, 0.9), (2, 0, 0.9), (3, 1, 1.0), (4, 0, 0.5)]
+    got = cluster.centroid_top_terms(
+        spark.createDataFrame(units, "doc_id long, term string, u double"),
+        spark.createDataFrame(assign, "doc_id long, cluster_id int, cosine double"),
+        2,
+    ).collect()
+    got = sorted((r["cluster_id"], r["rank"], r["term"], r["weight"]) for r in got)
+    # Cluster 0: a = (0.6 + 1.0) / 3, b = (0.8 + 1.0) / 3; cluster 1: d = 0.96, c = 0.28.
+    assert got == [(0, 1, "b", 0.6), (0, 2, "a", pytest.approx(1.6 / 3)), (1, 1, "d", 0.96), (1, 2, "c", 0.28)]
