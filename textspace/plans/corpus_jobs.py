@@ -36,6 +36,10 @@ from textspace.sources.pdf import extract_texts
 log = logging.getLogger("textspace")
 
 
+# PDF files handed to the extractor in one Arrow batch.
+PDF_BATCH_FILES = 64
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "corpus_files")
 
@@ -156,7 +160,15 @@ def ingest_pdf_corpus(spark: SparkSession, folder: str, out_dir: str | None = No
         pdfs = pdfs.repartition(parallelism, "path")
     extracted = extract_texts(pdfs, keep=("length", "modified_at"))
     out = out_dir or work_dir(spark, "ingest_pdf_corpus")
-    extracted.write.mode("overwrite").parquet(f"{out}/pdf_texts")
+    # Whole files travel in each Arrow batch, so batches hold few files: the
+    # default of 10,000 rows would put gigabytes of PDFs in one batch.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(PDF_BATCH_FILES))
+    try:
+        extracted.write.mode("overwrite").parquet(f"{out}/pdf_texts")
+    finally:
+        spark.conf.set(key, previous)
     return spark.read.parquet(f"{out}/pdf_texts")
 
 
