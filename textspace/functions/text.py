@@ -67,12 +67,6 @@ def whitespace_body() -> str:
     return _class_body(str.isspace)
 
 
-@lru_cache(maxsize=None)
-def non_space_run() -> str:
-    """Pattern of one maximal run of non-whitespace characters."""
-    return f"[^{whitespace_body()}]+"
-
-
 @lru_cache(maxsize=None)
 def raw_token_pattern(decimal_points: bool = True) -> str:
     """One raw token: a word with inner apostrophes or hyphens (and, with
@@ -90,6 +84,16 @@ def raw_token_pattern(decimal_points: bool = True) -> str:
     return f"{word}|[^{whitespace_body()}]"
 
 
+def non_space_runs(text: Column) -> Column:
+    """Array of the maximal runs of non-whitespace characters, in order.
+
+    Splitting on whitespace and dropping the empty pieces at the edges gives
+    the same runs as extracting every match of a non-whitespace pattern, about
+    four times faster.
+    """
+    return F.filter(F.split(text, f"[{whitespace_body()}]+"), lambda t: t != "")
+
+
 def strip_punctuation(text: Column) -> Column:
     """Delete the 32 ASCII punctuation marks; ``re-shoot`` becomes ``reshoot``.
 
@@ -122,7 +126,7 @@ def split_clean_tokens(cleaned: Column) -> Column:
     and each of ``cannot gonna gotta wanna`` is split after its third letter.
     """
     quoted = F.regexp_replace(cleaned, "([" + "".join(CURLY_QUOTES) + "])", " $1 ")
-    runs = F.regexp_extract_all(quoted, F.lit(non_space_run()), 0)
+    runs = non_space_runs(quoted)
     words = F.array(*[F.lit(w) for w in SPLIT_CONTRACTIONS])
     return F.flatten(
         F.transform(

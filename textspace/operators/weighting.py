@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textspace.functions.numeric import r3, to_milli
 from textspace.session import cut_lineage
-from textspace.functions.text import ASCII_PUNCTUATION, digit_characters, non_space_run
+from textspace.functions.text import ASCII_PUNCTUATION, digit_characters, non_space_runs
 
 # Runs up to this length are expanded into all their substrings when counting
 # document frequency by substring; longer terms are matched by a containment join.
@@ -160,7 +160,7 @@ def substring_df(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     # Written once: the runs feed both the substring expansion and the join back to documents.
     runs = cut_lineage(
         texts.select(
-            "doc_id", F.explode(F.array_distinct(F.regexp_extract_all(spaced, F.lit(non_space_run()), 0))).alias("run")
+            "doc_id", F.explode(F.array_distinct(non_space_runs(spaced))).alias("run")
         ),
         "text_runs",
     )
