@@ -43,4 +43,4 @@ def term_document_matrix(values: DataFrame, names: DataFrame, value_col: str, vo
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write ``df`` as CSV with quoting only where a value needs it."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).option("escape", '"').csv(path)
+    df.write.option("sep", sep).option("header", header).option("escape", '"').csv(path)

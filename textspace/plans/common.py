@@ -19,7 +19,8 @@ from textspace.operators.weighting import (
     tfidf,
     doc_count,
 )
-from textspace.session import cut_lineage, read_table
+from textspace.functions.numeric import to_milli
+from textspace.session import cut_lineage, read_table, write_and_read
 from textspace.sources.corpus import clean_queries, corpus_texts
 
 
@@ -53,7 +54,9 @@ class CorpusIndex:
     norms: DataFrame
 
 
-def corpus_index(files: DataFrame, stop_words: DataFrame, df_mode: str = "token") -> CorpusIndex:
+def corpus_index(
+    files: DataFrame, stop_words: DataFrame, df_mode: str = "token", out_dir: str | None = None
+) -> CorpusIndex:
     """Analyse the latest version of every file and weight its terms by TF-IDF.
 
     ``df_mode="substring"`` counts a term's documents by substring search in the
@@ -73,15 +76,19 @@ def corpus_index(files: DataFrame, stop_words: DataFrame, df_mode: str = "token"
         df = substring_df(texts, counts.select("term").distinct())
     else:
         df = df_token(counts)
-    index = cut_lineage(tfidf(counts, idf_from_df(df, doc_count(texts))), "index")
+    weights = tfidf(counts, idf_from_df(df, doc_count(texts))).drop("w")
+    written = write_and_read(weights, f"{out_dir}/index") if out_dir else cut_lineage(weights, "index")
+    index = written.withColumn("w", to_milli(F.col("weight")))
     idf = index.groupBy("term").agg(F.max("df").alias("df"), F.max("idf").alias("idf"))
     norms = cut_lineage(doc_norms(index, texts), "norms")
     return CorpusIndex(texts, terms, counts, index, idf, norms)
 
 
-def load_corpus_index(spark: SparkSession, folder: str, df_mode: str = "token") -> CorpusIndex:
+def load_corpus_index(
+    spark: SparkSession, folder: str, df_mode: str = "token", out_dir: str | None = None
+) -> CorpusIndex:
     """:func:`corpus_index` over the folder's ``corpus_files`` and ``stop_words``."""
-    return corpus_index(table(spark, folder, "corpus_files"), english_stops(spark, folder), df_mode)
+    return corpus_index(table(spark, folder, "corpus_files"), english_stops(spark, folder), df_mode, out_dir)
 
 
 @dataclass

@@ -81,7 +81,7 @@ def lemmatize(spark: SparkSession, folder: str, out_dir: str | None = None) -> D
     tokens = clean_token_rows(corpus.corpus_texts(_files(spark, folder)))
     conflicts = lexicon_conflicts(lexicon)
     out = out_dir or work_dir(spark, "lemmatize")
-    conflicts.write.mode("overwrite").parquet(f"{out}/lexicon_conflicts")
+    conflicts.write.parquet(f"{out}/lexicon_conflicts")
     found = spark.read.parquet(f"{out}/lexicon_conflicts")
     bad = found.limit(20).collect()
     if bad:
@@ -124,9 +124,9 @@ def ingest_text_corpus(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     files = _files(spark, folder)
     out = out_dir or work_dir(spark, "ingest_text_corpus")
-    corpus.documents(files).write.mode("overwrite").parquet(f"{out}/documents")
-    corpus.quarantine(files).write.mode("overwrite").parquet(f"{out}/quarantine")
-    corpus.redelivered_count(files).write.mode("overwrite").parquet(f"{out}/redelivered")
+    corpus.documents(files).write.parquet(f"{out}/documents")
+    corpus.quarantine(files).write.parquet(f"{out}/quarantine")
+    corpus.redelivered_count(files).write.parquet(f"{out}/redelivered")
     return spark.read.parquet(f"{out}/documents")
 
 
@@ -138,10 +138,10 @@ def ingest_labeled_corpus(spark: SparkSession, folder: str, out_dir: str | None
     """
     labelled = corpus.labeled_files(_files(spark, folder))
     out = out_dir or work_dir(spark, "ingest_labeled_corpus")
-    labelled.write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled.write.parquet(f"{out}/labelled")
     result = spark.read.parquet(f"{out}/labelled")
     bad = result.where(~F.col("label_ok"))
-    bad.write.mode("overwrite").parquet(f"{out}/label_mismatches")
+    bad.write.parquet(f"{out}/label_mismatches")
     log.warning("%d files have a folder class different from their label", spark.read.parquet(f"{out}/label_mismatches").count())
     return result
 
@@ -166,7 +166,7 @@ def ingest_pdf_corpus(spark: SparkSession, folder: str, out_dir: str | None = No
     previous = spark.conf.get(key)
     spark.conf.set(key, str(PDF_BATCH_FILES))
     try:
-        extracted.write.mode("overwrite").parquet(f"{out}/pdf_texts")
+        extracted.write.parquet(f"{out}/pdf_texts")
     finally:
         spark.conf.set(key, previous)
     return spark.read.parquet(f"{out}/pdf_texts")
@@ -218,11 +218,11 @@ def word_frequency_report(spark: SparkSession, folder: str, out_dir: str | None
     # and inner apostrophes or hyphens join characters into one token.
     freqs = token_frequencies(raw_token_rows(texts, decimal_points=False))
     out = out_dir or work_dir(spark, "word_frequency_report")
-    freqs.write.mode("overwrite").parquet(f"{out}/counts")
+    freqs.write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     write_frequencies(counts, f"{out}/frequencies")
     totals = counts.agg(F.sum("n").cast("long").alias("tokens"), F.count("*").alias("terms"))
-    totals.write.mode("overwrite").parquet(f"{out}/totals")
+    totals.write.parquet(f"{out}/totals")
     t = spark.read.parquet(f"{out}/totals").collect()[0]
     log.info("word frequencies: %s tokens, %s distinct terms", t["tokens"], t["terms"])
     return counts

@@ -70,7 +70,7 @@ def search_top_documents(spark: SparkSession, folder: str, out_dir: str | None =
     """Hits of every submitted query up to its top_k (10 when unset); writes the hit table."""
     hits = search_hits(*_inputs(spark, folder))
     out = out_dir or work_dir(spark, "search_top_documents")
-    hits.write.mode("overwrite").parquet(f"{out}/hits")
+    hits.write.parquet(f"{out}/hits")
     return spark.read.parquet(f"{out}/hits")
 
 

@@ -8,6 +8,8 @@ checkpoint and state under ``out_dir`` (default: a new folder under
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +43,19 @@ def streaming_query_search(spark: SparkSession, folder: str, out_dir: str | None
     """Hits of queries answered as they arrive, against the index of the whole corpus."""
     out = out_dir or work_dir(spark, "streaming_query_search")
     idx = load_corpus_index(spark, folder)
-    idx.index.select("doc_id", "term", "w").write.mode("overwrite").parquet(f"{out}/corpus/index")
-    idx.idf.write.mode("overwrite").parquet(f"{out}/corpus/idf")
-    idx.norms.select("doc_id", "ss").write.mode("overwrite").parquet(f"{out}/corpus/norms")
+    # Each run writes the fixed index it answers from to a folder of its own.
+    corpus = f"{out}/corpus/{uuid.uuid4().hex}"
+    idx.index.select("doc_id", "term", "w").write.parquet(f"{corpus}/index")
+    idx.idf.write.parquet(f"{corpus}/idf")
+    idx.norms.select("doc_id", "ss").write.parquet(f"{corpus}/norms")
     schema = table(spark, folder, "search_queries").schema
     return jobs.query_search_stream(
         spark,
         table_source(folder, "search_queries"),
         schema,
-        spark.read.parquet(f"{out}/corpus/index"),
-        spark.read.parquet(f"{out}/corpus/idf"),
-        spark.read.parquet(f"{out}/corpus/norms"),
+        spark.read.parquet(f"{corpus}/index"),
+        spark.read.parquet(f"{corpus}/idf"),
+        spark.read.parquet(f"{corpus}/norms"),
         english_stops(spark, folder),
         out,
     )

@@ -51,7 +51,11 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     computes its input once for the action and again for the write, the input
     is computed exactly once.
     """
-    path = work_dir(df.sparkSession, name)
+    return write_and_read(df, work_dir(df.sparkSession, name))
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a new folder) and return the written table."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -60,7 +60,7 @@ def write_frequencies(freqs: DataFrame, path: str) -> None:
     """Write ``term;count`` lines without a header, quoting a value only when it needs it."""
     (
         freqs.select("term", F.col("n").cast("string"))
-        .write.mode("overwrite")
+        .write
         .option("sep", ";")
         .option("header", False)
         .option("escape", '"')

@@ -2,23 +2,24 @@
 
 The store lives under one root folder (shared storage on a cluster):
 
-* ``counts/segment=<v>``: term counts ``(doc_id, term, n, tf)`` of the documents
-  that version ``v`` added or replaced.  Segments are only ever appended.
-* ``v<v>/docs``: ``(doc_id, modified_at, segment)``, the indexed version of
-  every document and the segment holding its counts.
-* ``v<v>/df``: ``(term, df)`` of the indexed documents.
-* ``_commits/v=<v>``: written last; a version without it is ignored.
+* ``counts/segment=<s>``: term counts ``(doc_id, term, n, tf)`` of the documents
+  that one merge attempt added or replaced.  Segments are only ever appended.
+* ``v<v>/<attempt>/docs``: ``(doc_id, modified_at, segment)``, the indexed
+  version of every document and the segment holding its counts.
+* ``v<v>/<attempt>/df``: ``(term, df)`` of the indexed documents.
+* ``_commits/v=<v>/a=<attempt>``: written last; an attempt without it is ignored.
 
 A merge analyses only the batch and rewrites the per-document and per-term
 tables; the counts of unchanged documents are never rewritten.  Document
 frequencies are updated with +1/-1 deltas from the added and replaced
-documents.  Writing version ``v`` again (after a failure) overwrites its
-folders, so a merge is idempotent per version number.
+documents.  Every attempt writes new folders, so merging version ``v`` again
+after a failure deletes nothing; a committed version is not merged twice.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,27 +53,43 @@ class IndexStore:
 
     # -- versions -------------------------------------------------------------------
 
-    def committed(self) -> list[int]:
-        """Committed version numbers, ascending (a short list: one per merge)."""
+    def _attempts(self) -> dict[int, str]:
+        """Committed versions and the attempt holding each (a short table: one row per merge).
+
+        A version retried after a failure may have a second committed attempt;
+        the smallest attempt id is the one read.
+        """
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").select("v").distinct().collect()
+            rows = (
+                self.spark.read.parquet(f"{self.root}/_commits")
+                .groupBy("v")
+                .agg(F.min("a").alias("a"))
+                .collect()
+            )
         except AnalysisException:
-            return []
-        return sorted(int(r["v"]) for r in rows)
+            return {}
+        return {int(r["v"]): r["a"] for r in rows}
+
+    def committed(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return sorted(self._attempts())
 
     def current(self) -> int:
         versions = self.committed()
         return versions[-1] if versions else 0
 
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/v{version}/{self._attempts()[version]}"
+
     def _docs(self, version: int) -> DataFrame:
         if version == 0:
             return self.spark.createDataFrame([], DOCS_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/v{version}/docs")
+        return self.spark.read.parquet(f"{self._folder(version)}/docs")
 
     def _df(self, version: int) -> DataFrame:
         if version == 0:
             return self.spark.createDataFrame([], DF_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/v{version}/df")
+        return self.spark.read.parquet(f"{self._folder(version)}/df")
 
     def _counts(self, docs: DataFrame) -> DataFrame:
         """Counts of the documents in ``docs``, read from the segments they name."""
@@ -100,6 +117,10 @@ class IndexStore:
             log.info("index version %d already committed; batch skipped", version)
             return version
         base = max([v for v in committed if v < version], default=0)
+        # Every attempt writes new folders, so a retry never deletes earlier output.
+        attempt = "a" + uuid.uuid4().hex
+        segment = uuid.uuid4().int >> 66
+        folder = f"{self.root}/v{version}/{attempt}"
         docs = self._docs(base)
         latest = latest_versions(batch.select("doc_id", "text", "modified_at"))
         changed = (
@@ -108,14 +129,13 @@ class IndexStore:
             .where(F.col("d.modified_at").isNull() | (F.col("b.modified_at") > F.col("d.modified_at")))
             .select("doc_id", F.col("b.modified_at").alias("modified_at"), F.coalesce(F.col("b.text"), F.lit("")).alias("text"))
         )
-        changed_path = f"{self.root}/staging/v{version}/changed"
-        changed.write.mode("overwrite").parquet(changed_path)
-        changed = self.spark.read.parquet(changed_path)
+        changed.write.parquet(f"{folder}/changed")
+        changed = self.spark.read.parquet(f"{folder}/changed")
 
         terms = analyze(changed.select("doc_id", "text"), self.stop_words, self.stop_lang)
         new_counts = raw_tf(terms).withColumn("tf", log_tf(F.col("n")))
-        new_counts.write.mode("overwrite").parquet(f"{self.root}/counts/segment={version}")
-        new_counts = self.spark.read.parquet(f"{self.root}/counts/segment={version}")
+        new_counts.write.parquet(f"{self.root}/counts/segment={segment}")
+        new_counts = self.spark.read.parquet(f"{self.root}/counts/segment={segment}")
 
         replaced = docs.join(changed.select("doc_id"), "doc_id", "left_semi")
         old_counts = self._counts(replaced)
@@ -131,13 +151,13 @@ class IndexStore:
             .select("term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("df"))
             .where(F.col("df") > 0)
         )
-        df.write.mode("overwrite").parquet(f"{self.root}/v{version}/df")
+        df.write.parquet(f"{folder}/df")
         new_docs = docs.join(changed.select("doc_id"), "doc_id", "left_anti").unionByName(
-            changed.select("doc_id", "modified_at", F.lit(version).cast("long").alias("segment"))
+            changed.select("doc_id", "modified_at", F.lit(segment).cast("long").alias("segment"))
         )
-        new_docs.write.mode("overwrite").parquet(f"{self.root}/v{version}/docs")
-        self.spark.createDataFrame([(version,)], "committed bigint").write.mode("overwrite").parquet(
-            f"{self.root}/_commits/v={version}"
+        new_docs.write.parquet(f"{folder}/docs")
+        self.spark.createDataFrame([(True,)], "done boolean").write.parquet(
+            f"{self.root}/_commits/v={version}/a={attempt}"
         )
         return version
 

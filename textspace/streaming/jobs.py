@@ -1,16 +1,18 @@
 """Structured Streaming jobs over arriving corpus files and queries.
 
 Each job reads a file source (a folder or glob of Parquet files, new files
-being new rows) and processes micro-batches with ``foreachBatch``.  Every
-batch writes its results to a folder named by the batch id, overwriting it
-when the batch is replayed, and the stream's checkpoint records which batches
-are done; a restart therefore resumes where it stopped and never loses or
-doubles rows.  Results are read back from those folders.
+being new rows) and processes micro-batches with ``foreachBatch``.  Every run
+of a batch writes its results to new folders named by the batch id and an
+attempt id, then a commit marker; readers take one committed attempt per
+batch.  The stream's checkpoint records which batches are done, so a restart
+resumes where it stopped, a replayed batch deletes nothing, and no row is lost
+or counted twice.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +54,38 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_file
     return reader.parquet(source)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Union of the per-batch folders under ``path`` (optionally those before a batch id)."""
+def new_attempt() -> str:
+    """A fresh attempt id: each run of a micro-batch writes to its own folders."""
+    return "a" + uuid.uuid4().hex
+
+
+def _write_batch(df: DataFrame, out: str, name: str, batch_id: int, attempt: str) -> None:
+    """Write one attempt of a micro-batch's output to a folder of its own."""
+    df.write.parquet(f"{out}/{name}/batch={batch_id}/attempt={attempt}")
+
+
+def _commit(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    """Mark an attempt complete; it is written after all of the attempt's outputs."""
+    spark.createDataFrame([(True,)], "done boolean").write.parquet(f"{out}/_done/batch={batch_id}/attempt={attempt}")
+
+
+def _read_batches(spark: SparkSession, out: str, name: str, schema: str, before: int | None = None) -> DataFrame:
+    """Union of the committed attempts of ``name`` (one per batch), optionally only batches before one.
+
+    A batch replayed after a failure may leave an uncommitted attempt, or (when
+    the failure came after its commit) a second committed one; the attempt
+    with the smallest id is read, so each batch counts exactly once.
+    """
+    empty = spark.createDataFrame([], schema + ", batch bigint")
     try:
-        df = spark.read.parquet(path)
+        done = spark.read.parquet(f"{out}/_done")
+        data = spark.read.parquet(f"{out}/{name}")
     except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch bigint")
+        return empty
+    chosen = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df
+        chosen = chosen.where(F.col("batch") < before)
+    return data.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 # --- arrival audit ------------------------------------------------------------------
@@ -82,6 +107,7 @@ def ingest_audit_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         rows = batch.select(
             "doc_id",
             "collection",
@@ -89,29 +115,31 @@ def ingest_audit_stream(
             utc_day(F.col("ingested_at")).alias("day"),
             (F.col("ingested_at") > F.col("modified_at") + F.expr(LATE_AFTER)).alias("late"),
         )
-        seen = _read_batches(spark, f"{out}/seen", SEEN, before=batch_id).select("doc_id")
+        seen = _read_batches(spark, out, "seen", SEEN, before=batch_id).select("doc_id")
         first = (
             rows.groupBy("doc_id")
             .agg(F.min(F.struct("ingested_at", "collection", "day")).alias("f"))
             .join(seen, "doc_id", "left_anti")
         )
-        first.select("doc_id").write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
+        _write_batch(first.select("doc_id"), out, "seen", batch_id, attempt)
         new = first.groupBy(F.col("f.collection").alias("collection"), F.col("f.day").alias("day")).agg(
             F.count("*").alias("new_files")
         )
         counts = rows.groupBy("collection", "day").agg(
             F.count("*").alias("rows"), F.count(F.when(F.col("late"), 1)).alias("late")
         )
-        counts.join(new, ["collection", "day"], "full_outer").select(
+        delta = counts.join(new, ["collection", "day"], "full_outer").select(
             "collection",
             "day",
             F.coalesce("rows", F.lit(0)).alias("rows"),
             F.coalesce("late", F.lit(0)).alias("late"),
             F.coalesce("new_files", F.lit(0)).alias("new_files"),
-        ).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        )
+        _write_batch(delta, out, "counts", batch_id, attempt)
+        _commit(spark, out, batch_id, attempt)
 
     _run(file_stream(spark, source, schema, max_files), handle, f"{out}/_checkpoint")
-    deltas = _read_batches(spark, f"{out}/counts", AUDIT_DELTA)
+    deltas = _read_batches(spark, out, "counts", AUDIT_DELTA)
     return deltas.groupBy("collection", "day").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("new_files").cast("long").alias("new_files"),
@@ -176,10 +204,11 @@ def query_search_stream(
         scores = positive_cosine(sparse_dots(weights, index), qn, norms)
         max_k = queries.agg(F.max("top_k")).collect()[0][0] or 0
         hits = top_positive(scores, int(max_k)).join(queries.select("query_id", "top_k"), "query_id")
-        hits.where(F.col("rank") <= F.col("top_k")).select("query_id", "doc_id", "score", "rank").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/hits/batch={batch_id}")
+        attempt = new_attempt()
+        answered = hits.where(F.col("rank") <= F.col("top_k")).select("query_id", "doc_id", "score", "rank")
+        _write_batch(answered, out, "hits", batch_id, attempt)
+        _commit(spark, out, batch_id, attempt)
 
     _run(file_stream(spark, source, schema, max_files), handle, f"{out}/_checkpoint")
-    hits = _read_batches(spark, f"{out}/hits", "query_id bigint, doc_id bigint, score double, rank int")
+    hits = _read_batches(spark, out, "hits", "query_id bigint, doc_id bigint, score double, rank int")
     return hits.select("query_id", "doc_id", "score", "rank")
