@@ -2,9 +2,8 @@
 
 Documents are cleaned and tokenised with built-in Spark expressions, weighted by
 TF-IDF in sparse ``(doc_id, term)`` tables, ranked against queries by cosine
-similarity or Euclidean distance, clustered, classified and evaluated.
+similarity or Euclidean distance, clustered, classified and evaluated.  The
+jobs in :mod:`textspace.plans` each read the tables of a folder and return one
+DataFrame; the analysis options (stop-word language, lexicon, document
+frequency by token or substring) are parameters of the operators they call.
 """
-
-__all__ = ["AnalyzerSettings"]
-
-from textspace.settings import AnalyzerSettings
