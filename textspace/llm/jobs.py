@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from textspace.llm.decontaminate import find_contained_items
 from textspace.llm.simhash import near_duplicates
+from textspace.llm.toxicity import score_toxicity
 from textspace.session import read_table
 
+TOXIC_FROM = 0.3
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents and the benchmark items that they contain."""
+    return find_contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of the labelled documents is kept from learning, to measure the scores on."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scores = score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scores.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "neighbour_ids",
+        "cosines",
+    )
