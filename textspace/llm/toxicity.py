@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,38 +14,52 @@ from pyspark.sql import functions as F
 from textspace.session import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 5, 6, 7)
+SHORTEST_STEM = STEM_LETTERS[0]
 BLOCK_EXAMPLES = 64
 VECTOR_SCHEMA = "doc_id long, terms array<int>, counts array<int>"
 
 
-def term_evidence(texts: DataFrame) -> DataFrame:
-    """``(term, toxic, n)``: how often each term of ``texts (doc_id, text, toxic)`` speaks for a label.
+def terms_of(words: list[str]) -> dict[str, tuple[int, str]]:
+    """The terms of a text's words, each with its count and the word before its first occurrence.
 
     Terms are words and, written with a star, their first letters, which inflected
-    forms share.  ``n`` is the smaller of the number of documents with the term and
-    the number of different words that it follows there.  So neither one long document nor a
-    group of copies can make a term look telling.
+    forms share.  A term that occurs again gives a second term, written with a plus,
+    as one accidental occurrence says less than two.
+    """
+    found: dict[str, list] = {}
+    for word, before in zip(words, ["", *words]):
+        if word in found:
+            found[word][0] += 1
+        else:
+            found[word] = [1, before]
+    for word, (count, before) in list(found.items()):
+        for letters in STEM_LETTERS:
+            if letters < len(word):
+                found.setdefault(f"{word[:letters]}*", [0, before])[0] += count
+    again = {f"{term}+": (count - 1, before) for term, (count, before) in found.items() if count > 1}
+    return {term: (count, before) for term, (count, before) in found.items()} | again
+
+
+def term_evidence(texts: DataFrame) -> DataFrame:
+    """``(term, toxic, n)``: how many documents of ``texts (text, toxic)`` with a term speak for a label.
+
+    Documents where the term first follows the same word count once, so a group of
+    copies cannot make a term look telling.
     """
 
-    def word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, toxic in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "toxic"))):
-                words = WORD.findall((text or "").lower())
-                pairs = set(zip(words, ["", *words]))
-                pairs = sorted(pairs | {(f"{word[:STEM_LETTERS]}*", before) for word, before in pairs})
-                columns = [[doc_id] * len(pairs), [p[0] for p in pairs], [p[1] for p in pairs], [toxic] * len(pairs)]
-                types = (pa.int64(), pa.string(), pa.string(), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "term", "before", "toxic"]
-                )
-
-    pairs = texts.mapInArrow(word_pairs, "doc_id long, term string, before string, toxic int")
-    by_doc = pairs.select("term", "toxic", "doc_id").distinct().groupBy("term", "toxic").agg(F.count("*").alias("docs"))
-    contexts = (
-        pairs.select("term", "toxic", "before").distinct().groupBy("term", "toxic").agg(F.count("*").alias("contexts"))
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                found = terms_of(WORD.findall((text.as_py() or "").lower()))
+                before = pa.array([first for _, first in found.values()], pa.string())
+                columns = [pa.array(found, pa.string()), before, pa.array([toxic] * len(found), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["term", "before", "toxic"])
+
+    uses = texts.select("text", "toxic").mapInArrow(first_uses, "term string, before string, toxic int")
+    return (
+        uses.select("term", "toxic", F.xxhash64("before").alias("before")).distinct().groupBy("term", "toxic").agg(F.count("*").alias("n"))
     )
-    return by_doc.join(contexts, ["term", "toxic"]).select("term", "toxic", F.least("docs", "contexts").alias("n"))
 
 
 def telling_terms(texts: DataFrame, max_terms: int, certainty: float = 2.5) -> list[str]:
@@ -66,16 +78,16 @@ def telling_terms(texts: DataFrame, max_terms: int, certainty: float = 2.5) -> l
 
 def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
     """``(doc_id, terms, counts)``: the vocabulary terms of every whole text and their counts."""
-    words_at = {term: i for i, term in enumerate(terms) if not term.endswith("*")}
-    stems_at = {term[:-1]: i for i, term in enumerate(terms) if term.endswith("*")}
+    numbers = {term: i for i, term in enumerate(terms)}
+    starts = {term.rstrip("*+")[:SHORTEST_STEM] for term in terms}
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text in batch.column("text"):
                 words = WORD.findall((text.as_py() or "").lower())
-                numbers = chain(map(words_at.get, words), (stems_at.get(word[:STEM_LETTERS]) for word in words))
-                found.append(sorted(Counter(n for n in numbers if n is not None).items()))
+                known = terms_of([word for word in words if word[:SHORTEST_STEM] in starts])
+                found.append(sorted((numbers[term], count) for term, (count, _) in known.items() if term in numbers))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
