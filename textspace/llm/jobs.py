@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textspace.llm.decontaminate import find_contained_items
+from textspace.llm.packing import pack_documents
 from textspace.llm.simhash import near_duplicates
+from textspace.llm.tokens import default_tokenizer
 from textspace.llm.toxicity import score_toxicity
 from textspace.session import read_table
 
@@ -40,3 +42,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "neighbour_ids",
         "cosines",
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), default_tokenizer(), end_id=2, sequence_tokens=4096)

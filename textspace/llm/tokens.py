@@ -8,7 +8,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MAX_KNOWN_WORDS = 400_000
-WORDS_AT_ONCE = 2_000
+WORDS_AT_ONCE = 100
+CLOSING_MARKS = frozenset(".,;:!?")
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
@@ -31,7 +32,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self._ids("a b") != self._ids("a") + self._ids("b") or self._ids(" "):
             raise ValueError(f"{path} does not encode words independently of white space")
-        self.separator = self._ids("|")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {mark: self._word(mark) for mark in CLOSING_MARKS}
         self.known: dict[str, bytes] = {"": b""}
 
     @classmethod
@@ -45,21 +49,32 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words; those without the separator are encoded together, with it in between."""
-        plain = [word for word in words if "|" not in word]
-        found = {word: np.array(self._ids(word), "<u4").tobytes() for word in words if "|" in word}
-        groups = [plain[at : at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
-        for group in groups:
-            ids = np.array(self._ids(" | ".join(group)), "<u4")
-            ends = np.append(np.flatnonzero(ids == self.separator[0]), len(ids))
-            if len(ends) != len(group):
-                raise ValueError("the tokenizer changed the separator between words")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist()):
-                found[word] = data[4 * start : 4 * end]
-                start = end + 1
+        """Ids of distinct words.
+
+        A mark after letters is a token of its own, so such words share the ids of
+        their letters.  Words of letters only are encoded many at a time: each ends
+        with the one token that closes a word.
+        """
+        stems = {word: word[:-1] for word in words if word[-1] in CLOSING_MARKS and word[:-1].isalpha()}
+        letters = list({*stems.values(), *filter(str.isalpha, words)}.difference(self.known))
+        found: dict[str, bytes] = {}
+        for at in range(0, len(letters), WORDS_AT_ONCE):
+            group = letters[at : at + WORDS_AT_ONCE]
+            ids = np.array(self._ids(" ".join(group)), "<u4")
+            ends = (4 * np.flatnonzero(self.closes_word[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                found.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends))))
+            else:  # some letters change into a letter and a mark in lower case
+                found.update((word, self._word(word)) for word in group)
+        for word, stem in stems.items():
+            found[word] = (found.get(stem) or self.known[stem]) + self.marks[word[-1]]
+        found.update((word, self._word(word)) for word in words if word not in found)
         return found
 
+    def _word(self, word: str) -> bytes:
+        return np.array(self._ids(word), "<u4").tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers; a null text has none."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
