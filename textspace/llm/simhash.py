@@ -19,6 +19,7 @@ SEGMENTS = 32  # of two bits each
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 200_000
 LOW_BITS = 0x5555555555555555
+AGREEING_GROUPS = 4  # of segments that make up a grid cell
 
 
 def fingerprint_text(text: str | None, shingle_words: int = 4) -> int:
@@ -72,13 +73,14 @@ def segment_counts(fp: Column) -> Column:
 
 
 def _grid_cells(counts: Column, max_bits: int) -> Column:
-    """Keys of the grid cells of a code: one for every choice of 3 of ``max_bits + 3`` groups of segments.
+    """Keys of the grid cells of a code: one for every choice of 4 of ``max_bits + 4`` groups of segments.
 
     Codes at a Manhattan distance of at most ``max_bits`` differ in at most that
-    many groups, so they agree in at least three and meet in at least one cell.
+    many groups, so they agree in at least four and meet in at least one cell.
     """
-    groups = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(np.arange(SEGMENTS), max_bits + 3)]
-    masks = (reduce(int.__or__, chosen) for chosen in combinations(groups, 3))
+    n_groups = max_bits + AGREEING_GROUPS
+    groups = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(np.arange(SEGMENTS), n_groups)]
+    masks = (reduce(int.__or__, chosen) for chosen in combinations(groups, AGREEING_GROUPS))
     signed = (mask - (1 << 64) if mask >> 63 else mask for mask in masks)
     return F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
 
@@ -97,8 +99,8 @@ def fingerprint_classes(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     of those cells that still hold several classes, so no link between classes is
     lost and pairs within a class are never listed.
     """
-    if not 0 <= max_bits <= SEGMENTS - 3:
-        raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - 3}")
+    if not 0 <= max_bits <= SEGMENTS - AGREEING_GROUPS:
+        raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - AGREEING_GROUPS}")
     in_cells = nodes.select("fp", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
     first = in_cells.groupBy("cell").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
     stars = in_cells.join(first.select("cell", "least"), "cell").where(_near("fp", "least", max_bits))
