@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textspace.llm.decontaminate import find_contained_items
 from textspace.llm.packing import pack_documents
+from textspace.llm.secrets import scan_secrets
 from textspace.llm.simhash import near_duplicates
 from textspace.llm.tokens import default_tokenizer
 from textspace.llm.toxicity import score_toxicity
@@ -30,10 +31,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
+def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that scores may be learned from."""
+    return read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
-    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    scores = score_toxicity(read_table(spark, folder, "documents"), labels)
+    scores = score_toxicity(read_table(spark, folder, "documents"), learning_labels(spark, folder))
     return scores.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
@@ -47,3 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), default_tokenizer(), end_id=2, sequence_tokens=4096)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate credentials of all documents and the probability that they are secrets."""
+    return scan_secrets(read_table(spark, folder, "documents"))

@@ -240,3 +240,11 @@ def score_toxicity(
             )
 
     return vectors.mapInArrow(score_batches, "doc_id long, score double, neighbour_ids array<long>, cosines array<double>")
+
+
+def drop_toxic(docs: DataFrame, labelled: DataFrame, toxic_from: float = 0.3) -> DataFrame:
+    """``docs`` without the documents that score at least ``toxic_from``; rows without a doc_id stay."""
+    rejected = cut_lineage(
+        score_toxicity(docs, labelled).where(F.col("score") >= toxic_from).select("doc_id").distinct(), "toxic_documents"
+    )
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
