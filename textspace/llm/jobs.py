@@ -9,9 +9,11 @@ from textspace.llm.decontaminate import find_contained_items
 from textspace.llm.packing import pack_documents
 from textspace.llm.secrets import scan_secrets
 from textspace.llm.simhash import near_duplicates
+from textspace.llm.token_files import read_documents, write_token_files
 from textspace.llm.tokens import default_tokenizer
 from textspace.llm.toxicity import score_toxicity
-from textspace.session import read_table
+from textspace.llm.warc import capture_history, write_archives
+from textspace.session import read_table, work_dir
 
 TOXIC_FROM = 0.3
 
@@ -57,3 +59,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate credentials of all documents and the probability that they are secrets."""
     return scan_secrets(read_table(spark, folder, "documents"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files and read every document back from them."""
+    path = work_dir(spark, "token_files")
+    write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer(), end_id=1)
+    return read_documents(spark, path)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and return the capture history read back from them."""
+    path = work_dir(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    return capture_history(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "file"
+    )
