@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textspace.llm.decontaminate import find_contained_items
+from textspace.llm.neighbours import nearest_vectors
 from textspace.llm.packing import pack_documents
 from textspace.llm.secrets import scan_secrets
 from textspace.llm.simhash import near_duplicates
@@ -75,3 +76,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return capture_history(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "file"
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 100 = 0").select("vec_id"))
