@@ -13,6 +13,8 @@ from pyspark.sql.window import Window
 from textspace.session import broadcast_if_small, cut_lineage
 
 BLOCK_ROWS = 1_024
+LINKS_PER_ROW = 256
+LINES = ("line_0", "line_1")
 PAIRS = "a long, b long, distance float"
 
 
@@ -33,9 +35,9 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
 
 
 def encode_nodes(vectors: DataFrame) -> DataFrame:
-    """``(node, code, line)``: one row per distinct vector, as 16-bit floats relative to the largest component.
+    """``(node, code, line_0, line_1)``: one row per distinct vector, as 16-bit floats relative to the largest component.
 
-    ``line`` is the vector's place along a random direction.
+    The lines are the vector's places along random directions.
     """
     largest = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
 
@@ -43,12 +45,13 @@ def encode_nodes(vectors: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 scaled = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1) / largest
-                line = scaled @ np.random.default_rng(5).normal(size=scaled.shape[1])
+                lines = scaled @ np.random.default_rng(5).normal(size=(scaled.shape[1], len(LINES)))
                 codes = pa.array([row.tobytes() for row in scaled.astype("<f2")], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("node"), codes, pa.array(line)], ["node", "code", "line"])
+                columns = [batch.column("node"), codes, *map(pa.array, lines.T.copy())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "code", *LINES])
 
     distinct = vectors.groupBy("node").agg(F.first("vector").alias("vector"))
-    return distinct.mapInArrow(encode, "node long, code binary, line double")
+    return distinct.mapInArrow(encode, "node long, code binary, " + ", ".join(f"{line} double" for line in LINES))
 
 
 def _matrix(codes: list[bytes]) -> np.ndarray:
@@ -65,7 +68,10 @@ def _pairs(a: list[np.ndarray], b: list[np.ndarray], distance: list[np.ndarray])
 
 
 def _first_links(nodes: DataFrame, degree: int) -> DataFrame:
-    """Links within blocks of nodes that lie side by side along a random direction."""
+    """Links within blocks of nodes that lie side by side along a random direction.
+
+    There are two directions, as neighbours of neighbours would else never leave their block.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,8 +84,9 @@ def _first_links(nodes: DataFrame, degree: int) -> DataFrame:
                     near = np.argpartition(squares, min(degree, n - 1) - 1, 1)[:, : min(degree, n - 1)]
                     yield _pairs([np.repeat(ids, near.shape[1])], [ids[near].ravel()], [np.take_along_axis(squares, near, 1).ravel()])
 
-    along = nodes.select("node", "code", "line").repartitionByRange("line").sortWithinPartitions("line")
-    return along.mapInArrow(link, PAIRS)
+    along = (nodes.select("node", "code", line).repartitionByRange(line).sortWithinPartitions(line) for line in LINES)
+    first, second = (blocks.mapInArrow(link, PAIRS) for blocks in along)
+    return _nearest(first.union(second).distinct(), "a", "b", degree)
 
 
 def _nearest(pairs: DataFrame, by: str, other: str, n: int) -> DataFrame:
@@ -142,17 +149,22 @@ def build_graph(nodes: DataFrame, degree: int = 16, rounds: int = 3) -> DataFram
     return links
 
 
-def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, degree: int, breadth: int, entries: int = 64) -> DataFrame:
+def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, breadth: int, entries: int = 64) -> DataFrame:
     """``(query, node)``: the ``breadth`` nearest nodes that a greedy search finds for each of ``queries (query, node, code)``.
 
     A search starts at the node equal to the query, if there is one, and at a fixed set of
     entry nodes.  Each round moves to the neighbours of all nodes that are among the
     nearest found and were not visited yet, and ends when there are none.
     """
-    both = links.union(_nearest(links, "b", "a", 2 * degree).select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
+    # All links count in both directions: many nodes are reached only from the few that everything is near to.
+    both = links.select("a", "b").union(links.select("b", "a")).distinct()
+    parts = both.groupBy("a").agg(F.ceil(F.count("*") / LINKS_PER_ROW).alias("parts"))
     codes = nodes.select(F.col("node").alias("b"), "code")
     around = cut_lineage(
-        both.select("a", "b").distinct().join(codes, "b").groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("node"), "code")).alias("near")),
+        both.join(codes, "b")
+        .join(parts, "a")
+        .groupBy("a", F.pmod(F.xxhash64("b"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct(F.col("b").alias("node"), "code")).alias("near")),
         "graph_neighbours",
     )
     start = nodes.orderBy(F.xxhash64("node"), "node").limit(entries).agg(F.collect_list(F.struct("node", "code")).alias("near"))
@@ -203,7 +215,7 @@ def nearest_vectors(
     vector_column: str = "embedding",
     degree: int = 16,
     rounds: int = 3,
-    breadth: int = 500,
+    breadth: int = 600,
 ) -> DataFrame:
     """The ``k`` nearest rows of ``table`` by Euclidean distance for each of its rows named in ``query_ids (vec_id)``.
 
@@ -220,7 +232,7 @@ def nearest_vectors(
     links = build_graph(nodes, degree, rounds)
     asked = cut_lineage(vectors.join(query_ids.select("vec_id").distinct(), "vec_id", "left_semi"), "graph_queries")
     queries = asked.select(F.col("vec_id").alias("query"), "node").join(nodes.select("node", "code"), "node")
-    found = search_graph(nodes, links, queries, degree, breadth)
+    found = search_graph(nodes, links, queries, breadth)
 
     by_id = Window.partitionBy("node").orderBy("vec_id")
     # One more than k, as the query may be among them.
