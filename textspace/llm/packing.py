@@ -99,7 +99,7 @@ def generate_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> P
         patterns.append(pattern)
         uses.append(times)
         left = left - times * pattern
-    return Patterns(sizes, np.array(patterns).reshape(-1, len(sizes)), np.array(uses, int))
+    return Patterns(sizes, np.array(patterns, int).reshape(len(patterns), len(sizes)), np.array(uses, int))
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int) -> DataFrame:
