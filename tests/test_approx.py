@@ -1,4 +1,4 @@
-"""Approximate queries against their exact counterparts on the sf0.01 tables."""
+"""Approximate queries against their exact counterparts on two table sizes."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from textspace.plans.common import table
 from textspace.sources.corpus import latest_versions
 
 
-@pytest.fixture(scope="module")
-def folder(tables_root):
-    return os.path.join(tables_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def folder(request, tables_root):
+    return os.path.join(tables_root, request.param)
 
 
 def test_approx_top_relevant_recall_and_exact_scores(spark, folder):

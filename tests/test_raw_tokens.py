@@ -8,7 +8,10 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests import brute
+from textspace.functions.text import raw_tokens
 from textspace.plans import corpus_jobs
 
 
@@ -40,3 +43,9 @@ def test_word_frequencies_and_totals(spark, tables):
     totals = corpus_jobs.corpus_totals(spark, tables).first()
     raw = Counter(t for text in texts.values() for t in brute.raw_tokens(text))
     assert (totals["documents"], totals["tokens"], totals["terms"]) == (len(texts), sum(raw.values()), len(raw))
+
+
+def test_word_of_very_many_parts(spark):
+    word = "-".join(["part"] * 20_000)
+    rows = spark.createDataFrame([(f"a {word}'s end. n't 's don't",)], "text string").select(raw_tokens(F.col("text"))).first()[0]
+    assert rows == ["a", word, "'s", "end", ".", "n't", "'", "s", "do", "n't"]

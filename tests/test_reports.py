@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pytest
 
+from textspace.operators.reports import term_document_blocks
 from textspace.plans import index_jobs, report_jobs
 
 
@@ -29,11 +30,19 @@ def index_and_names(spark, tables):
 @pytest.mark.parametrize("value,job", [("tf", report_jobs.report_tf_matrix), ("weight", report_jobs.report_tfidf_matrix)])
 def test_matrix_reports(spark, tables, index_and_names, value, job):
     idx, names = index_and_names
-    got = job(spark, tables).toPandas().set_index("term").drop(columns="term_id")
-    want = idx.assign(name=idx["doc_id"].map(names)).pivot(index="term", columns="name", values=value)
-    want = want.reindex(columns=sorted(names.values())).fillna(0.0)
-    assert list(got.columns) == sorted(names.values())
-    pd.testing.assert_frame_equal(got.sort_index(), want.sort_index(), check_names=False, check_dtype=False)
+    got = [((r["term"], name), v) for r in job(spark, tables).collect() for name, v in r["documents"].items()]
+    want = dict(zip(zip(idx["term"], idx["doc_id"].map(names)), idx[value]))
+    assert len(got) == len(want) and dict(got) == want
+
+
+def test_matrix_of_many_files(spark):
+    n = 12_500
+    names = spark.range(n).selectExpr("id as doc_id", "concat('file', id) as doc_name", "id as ordinal")
+    values = spark.range(n).selectExpr("id as doc_id", "'film' as term", "double(id) as tf")
+    vocab = spark.createDataFrame([(0, "film")], "term_id long, term string")
+    rows = term_document_blocks(values, names, "tf", vocab).orderBy("block").collect()
+    assert [r["block"] for r in rows] == list(range(13))
+    assert rows[12]["documents"] == {f"file{i}": float(i) for i in range(12_000, n)}
 
 
 def test_export_sections_count_the_index(spark, tables, index_and_names):

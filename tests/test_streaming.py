@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from textspace.operators.search import positive_cosine, sparse_dots, top_positive
 from textspace.plans.common import corpus_index, query_side
 from textspace.streaming import jobs
+from textspace.streaming.index_state import IndexStore
 
 FILES_SCHEMA = (
     "doc_id long, path string, collection string, label string, text string, n_bytes long, "
@@ -90,3 +92,20 @@ def test_query_stream_answers_each_query_once(spark, scratch_dir):
         tuple(r) for r in hits.where(F.col("rank") <= F.col("top_k")).select("query_id", "doc_id", "score", "rank").collect()
     )
     assert got == want and len(got) == len(set((q, k) for q, _, _, k in got))
+
+
+def test_audit_counts_a_file_on_its_earliest_day(spark, scratch_dir):
+    schema, landing = spark.createDataFrame([], FILES_SCHEMA).schema, f"{scratch_dir}/landing"
+    arrival = lambda day: [(1, "/data/corpora/c/1.txt", "c", None, "text", 4, D0, D0 + timedelta(days=day))]
+    for name, day in (("part-a", 5), ("part-b", 2)):
+        _land(spark, arrival(day), landing, name)
+        found = jobs.ingest_audit_stream(spark, f"{landing}/*", schema, f"{scratch_dir}/audit").collect()
+    assert {(r["day"].day, r["rows"], r["new_files"]) for r in found} == {(3, 1, 1), (6, 1, 0)}
+
+
+def test_broken_state_is_not_taken_for_none(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/_commits")
+    with open(f"{scratch_dir}/_commits/part-0.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        IndexStore(spark, scratch_dir, spark.createDataFrame([], "word string, lang string")).current()

@@ -80,7 +80,8 @@ def raw_token_pattern(decimal_points: bool = True) -> str:
     w = r"[\p{L}\p{N}_]"
     d = r"\p{Nd}"
     joiner = f"['-]|(?<={d})\\.(?={d})" if decimal_points else "['-]"
-    word = f"{w}+(?:(?:{joiner}){w}+)*"
+    # The possessive repeat needs no stack, however many parts a word has.
+    word = f"{w}+(?:(?:{joiner}){w}+)*+"
     return f"{word}|[^{whitespace_body()}]"
 
 
@@ -149,18 +150,15 @@ def raw_tokens(text: Column, decimal_points: bool = True) -> Column:
     runs = F.regexp_extract_all(
         F.coalesce(text, F.lit("")), F.lit(raw_token_pattern(decimal_points)), 0
     )
-    clitic = "^(.+?)(" + "|".join(CLITICS) + ")$"
-    return F.flatten(
-        F.transform(
-            runs,
-            lambda t: F.when(
-                t.rlike(clitic),
-                F.array(
-                    F.regexp_extract(t, clitic, 1), F.regexp_extract(t, clitic, 2)
-                ),
-            ).otherwise(F.array(t)),
-        )
-    )
+
+    def split_clitic(t: Column) -> Column:
+        parts = F.array(t)
+        for clitic in CLITICS:  # none is the end of another
+            cut = F.length(t) - len(clitic)
+            parts = F.when(t.endswith(clitic) & (cut > 0), F.array(F.substring(t, F.lit(1), cut), F.lit(clitic))).otherwise(parts)
+        return parts
+
+    return F.flatten(F.transform(runs, split_clitic))
 
 
 def is_blank(text: Column) -> Column:

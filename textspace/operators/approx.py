@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textspace.functions.numeric import r3, safe_cosine
@@ -12,8 +12,8 @@ from textspace.session import broadcast_if_small
 # Relative standard deviation of the HyperLogLog++ sketch behind distinct counts.
 DISTINCT_RSD = 0.01
 
-# Documents kept per term in its champion list for approximate search.
-CHAMPIONS_PER_TERM = 200
+# Share of a query's squared weight whose terms name the candidates of approximate search.
+CANDIDATE_SHARE = 0.9
 
 
 def approx_distinct_terms(terms: DataFrame, group: str) -> DataFrame:
@@ -23,21 +23,13 @@ def approx_distinct_terms(terms: DataFrame, group: str) -> DataFrame:
     )
 
 
-def champion_lists(index: DataFrame, per_term: int = CHAMPIONS_PER_TERM) -> DataFrame:
-    """``(term, doc_id)``: for each term, the documents where it weighs most.
-
-    The per-term limit is planned as a group limit before the shuffle, so a
-    term present in most documents moves only ``per_term`` rows per partition.
-    """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("term").orderBy(F.desc("w"), F.asc("doc_id"))
-    return (
-        index.where(F.col("w") != 0)
-        .select("term", "doc_id", "w", F.row_number().over(order).alias("_r"))
-        .where(F.col("_r") <= F.lit(per_term))
-        .select("term", "doc_id")
-    )
+def heaviest_terms(query_weights: DataFrame, share: float) -> DataFrame:
+    """``(query_id, term)``: each query's terms of largest weight, until they hold ``share`` of its squared weight."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("wq"), "term")
+    square = F.col("wq") * F.col("wq")
+    before = F.coalesce(F.sum(square).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum(square).over(Window.partitionBy("query_id"))
+    return query_weights.select("query_id", "term", (before < share * total).alias("heavy")).where("heavy").drop("heavy")
 
 
 def approx_top(
@@ -46,19 +38,21 @@ def approx_top(
     qnorms: DataFrame,
     dnorms: DataFrame,
     limit: int = 10,
-    per_term: int = CHAMPIONS_PER_TERM,
+    share: float = CANDIDATE_SHARE,
 ) -> DataFrame:
     """Approximate top-``limit`` cosine search with exact scores for what it returns.
 
-    Candidates of a query are the champion documents of its terms; each
-    candidate's dot product is then computed exactly by looking up the query's
-    terms in that document, so every returned score equals the exact score.
-    Documents outside all champion lists of the query can be missed.
+    Candidates of a query are all documents that hold one of its heaviest terms,
+    which together make up ``share`` of its squared weight; each candidate's dot
+    product is then computed exactly by looking up the query's terms in that
+    document, so every returned score equals the exact score.  Documents that share
+    only light terms with the query can be missed.
     """
     q = query_weights.where(F.col("w") != 0).select("query_id", "term", F.col("w").alias("wq"))
     qb = broadcast_if_small(q)
-    champions = champion_lists(index, per_term)
-    candidates = qb.join(champions, "term").select("query_id", "doc_id").distinct()
+    postings = index.where(F.col("w") != 0).select("term", "doc_id")
+    heavy = broadcast_if_small(heaviest_terms(q, share))
+    candidates = heavy.join(postings, "term").select("query_id", "doc_id").distinct()
     # Exact dot product of each candidate: its rows for the query's terms.
     lookups = candidates.join(qb, "query_id")
     d = index.where(F.col("w") != 0).select("doc_id", "term", F.col("w").alias("wd"))

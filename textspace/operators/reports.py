@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textspace.session import collect_bounded
-
-# A printed matrix has one column per document; beyond this many it is not a
-# report any more, and the sparse tables are the output to use.
-MAX_REPORT_COLUMNS = 10_000
+# Documents side by side in one row of a printed matrix.
+BLOCK_DOCUMENTS = 1_000
 
 
 def document_names(docs: DataFrame) -> DataFrame:
@@ -28,19 +25,26 @@ def document_names(docs: DataFrame) -> DataFrame:
     )
 
 
-def term_document_matrix(values: DataFrame, names: DataFrame, value_col: str, vocab: DataFrame) -> DataFrame:
-    """``term_id, term`` and one column per document name holding ``value_col`` (0 where absent).
+def term_document_blocks(values: DataFrame, names: DataFrame, value_col: str, vocab: DataFrame) -> DataFrame:
+    """The term by document table of ``value_col`` in blocks of neighbouring documents.
 
-    The column list is taken from ``names`` (bounded by ``MAX_REPORT_COLUMNS``)
-    and passed to ``pivot`` explicitly, so Spark runs no extra job to find it.
+    ``names`` is ``(doc_id, doc_name, ordinal)``.  Returns ``term_id, term, block`` and ``documents``, a map
+    from document name to value; a document that is not in the map has 0.
+    A block covers ``BLOCK_DOCUMENTS`` documents, so rows stay small on any corpus.
     """
-    cols = [r["doc_name"] for r in collect_bounded(names.orderBy("doc_name"), MAX_REPORT_COLUMNS, "report columns")]
-    long = values.join(names, "doc_id").select("term", "doc_name", F.col(value_col).alias("v"))
-    wide = long.groupBy("term").pivot("doc_name", cols).agg(F.first("v"))
-    out = vocab.select("term_id", "term").join(wide, "term", "left").fillna(0.0, subset=cols)
-    return out.orderBy("term_id")
+    placed = values.join(names, "doc_id").select(
+        "term",
+        F.floor(F.col("ordinal") / BLOCK_DOCUMENTS).alias("block"),
+        F.struct("doc_name", F.col(value_col).alias("value")).alias("entry"),
+    )
+    rows = placed.groupBy("term", "block").agg(F.map_from_entries(F.collect_list("entry")).alias("documents"))
+    return vocab.select("term_id", "term").join(rows, "term").select(
+        "term_id", "term", "block", "documents"
+    )
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write ``df`` as CSV with quoting only where a value needs it."""
-    df.write.option("sep", sep).option("header", header).option("escape", '"').csv(path)
+    df.write.option("sep", sep).option("header", header).option("escape", '"').options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)

@@ -55,20 +55,25 @@ class CorpusIndex:
 
 
 def corpus_index(
-    files: DataFrame, stop_words: DataFrame, df_mode: str = "token", out_dir: str | None = None
+    files: DataFrame,
+    stop_words: DataFrame,
+    df_mode: str = "token",
+    out_dir: str | None = None,
+    lexicon: DataFrame | None = None,
 ) -> CorpusIndex:
     """Analyse the latest version of every file and weight its terms by TF-IDF.
 
     ``df_mode="substring"`` counts a term's documents by substring search in the
     raw texts (so a term also counts documents where it sits inside a longer
-    word); ``"token"`` counts documents that hold the term.
+    word); ``"token"`` counts documents that hold the term.  With a ``lexicon``
+    tokens are replaced by their lemmas before stop words are dropped.
 
     The index and the document norms are written once to the shared checkpoint
     folder and read back, so jobs that use them in several branches of a plan
     do not analyse the corpus again for each branch.
     """
     texts = corpus_texts(files)
-    terms = analyze(texts, stop_words, "en")
+    terms = analyze(texts, stop_words, "en", lexicon)
     # The term counts feed both the document frequencies and the weights; they are
     # written once so the analysis is not repeated for the second use.
     counts = cut_lineage(term_counts(terms), "term_counts")
@@ -85,10 +90,11 @@ def corpus_index(
 
 
 def load_corpus_index(
-    spark: SparkSession, folder: str, df_mode: str = "token", out_dir: str | None = None
+    spark: SparkSession, folder: str, df_mode: str = "token", out_dir: str | None = None, lemmas: bool = False
 ) -> CorpusIndex:
-    """:func:`corpus_index` over the folder's ``corpus_files`` and ``stop_words``."""
-    return corpus_index(table(spark, folder, "corpus_files"), english_stops(spark, folder), df_mode, out_dir)
+    """:func:`corpus_index` over the folder's ``corpus_files`` and ``stop_words``, and its ``lexicon`` for ``lemmas``."""
+    lexicon = table(spark, folder, "lexicon") if lemmas else None
+    return corpus_index(table(spark, folder, "corpus_files"), english_stops(spark, folder), df_mode, out_dir, lexicon)
 
 
 @dataclass

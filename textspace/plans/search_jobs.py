@@ -9,21 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textspace.operators.analysis import analyze
 from textspace.operators.approx import approx_top
 from textspace.operators.search import (
     all_pairs_cosine,
     all_pairs_distance,
     nearest,
     positive_cosine,
+    query_norms,
     ranked,
     sparse_dots,
     top_positive,
 )
 from textspace.operators.sequence import consecutive, consecutive_cosine as cc, consecutive_distance, previous_cosine
-from textspace.operators.weighting import doc_count
-from textspace.plans.common import CorpusIndex, QuerySide, load_corpus_index, load_query_side, table
-from textspace.session import work_dir
-from textspace.sources.corpus import doc_ordinals, latest_versions
+from textspace.operators.weighting import doc_count, query_weights
+from textspace.plans.common import (
+    CorpusIndex,
+    QuerySide,
+    corpus_index,
+    english_stops,
+    load_corpus_index,
+    load_query_side,
+    table,
+)
+from textspace.session import cut_lineage, work_dir, write_and_read
+from textspace.sources.corpus import clean_queries, corpus_texts, doc_ordinals, latest_versions
 
 # Number of results of the fixed-size rankings.
 TOP_RELEVANT = 10
@@ -84,12 +94,63 @@ def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_relevant(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate top ten by cosine, from the champion documents of each query term."""
+    """Approximate top ten by cosine, among the documents that hold one of a query's heaviest terms."""
     idx = load_corpus_index(spark, folder)
     qs = load_query_side(spark, folder, idx)
     return approx_top(qs.weights, idx.index, qs.norms, idx.norms, TOP_RELEVANT)
 
 
+def query_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query, the terms that the corpus knows with their df and idf, and those it does not."""
+    idx = load_corpus_index(spark, folder)
+    queries = clean_queries(table(spark, folder, "search_queries")).select("query_id", "text")
+    terms = analyze(queries, english_stops(spark, folder), "en", id_col="query_id").select("query_id", "term").distinct()
+    known = terms.join(idx.idf, "term", "left").groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", "df", "idf"))).alias("terms")
+    )
+    rows = queries.select("query_id").join(known, "query_id", "left")
+    found = F.filter("terms", lambda t: t["df"].isNotNull())
+    missing = F.filter("terms", lambda t: t["df"].isNull())
+    column = lambda terms, name, kind: F.coalesce(F.transform(terms, lambda t: t[name]), F.array().cast(f"array<{kind}>"))
+    return rows.select(
+        "query_id",
+        F.coalesce(F.array_size("terms"), F.lit(0)).cast("long").alias("n_terms"),
+        column(found, "term", "string").alias("found"),
+        column(found, "df", "bigint").alias("found_df"),
+        column(found, "idf", "double").alias("found_idf"),
+        column(missing, "term", "string").alias("missing"),
+        F.coalesce(F.exists("terms", lambda t: F.coalesce(t["idf"], F.lit(0.0)) > 0), F.lit(False)).alias("can_match"),
+    )
+
+
+def match_new_files(
+    spark: SparkSession, folder: str, since: str = "2026-10-01 00:00:00 UTC", out_dir: str | None = None
+) -> DataFrame:
+    """The ten indexed documents most similar to each file that first arrived at ``since`` or later.
+
+    The index of the earlier files is written first; new files are weighted with its
+    idf and matched against it as written, and never change it.
+    """
+    out = out_dir or work_dir(spark, "match_new_files")
+    files, stops = table(spark, folder, "corpus_files"), english_stops(spark, folder)
+    earlier = files.where(F.col("ingested_at") < F.lit(since).cast("timestamp"))
+    idx = corpus_index(earlier, stops, out_dir=out)
+    idx.idf.write.parquet(f"{out}/idf")
+
+    new = corpus_texts(files.join(earlier.select("doc_id").distinct(), "doc_id", "left_anti")).select(
+        F.col("doc_id").alias("query_id"), "text"
+    )
+    weights = cut_lineage(
+        query_weights(analyze(new, stops, "en", id_col="query_id"), spark.read.parquet(f"{out}/idf")), "new_weights"
+    )
+    scores = positive_cosine(sparse_dots(weights, idx.index), query_norms(new, weights), idx.norms)
+    labels = latest_versions(earlier.select("doc_id", "label", "modified_at")).select("doc_id", "label")
+    hits = top_positive(scores, TOP_RELEVANT).join(labels, "doc_id").select(
+        F.col("query_id").alias("doc_id"), "rank", F.col("doc_id").alias("similar_doc_id"), "score", "label"
+    )
+    return write_and_read(hits, f"{out}/matches")
+
+
 def _ordered(spark: SparkSession, folder: str) -> tuple[CorpusIndex, DataFrame]:
     idx = load_corpus_index(spark, folder)
     return idx, doc_ordinals(table(spark, folder, "corpus_files")).select("doc_id", "ordinal")
@@ -140,10 +201,12 @@ __all__ = [
     "consecutive_euclidean",
     "consecutive_euclidean_cumulative",
     "labelled_nearest",
+    "match_new_files",
     "nearest_neighbors",
     "previous_doc_cosine",
     "query_cosine",
     "query_euclidean",
+    "query_term_coverage",
     "ranked",
     "search_hits",
     "search_top_documents",

@@ -2,8 +2,8 @@
 
 A file becomes one row ``(path, text)`` via Spark's binary-file source, which
 lists folders in parallel; the path is percent-decoded before it is used for
-labels or ordering.  Spark's file sources skip zero-byte files, so an empty
-file is not part of the read.
+labels or ordering.  Spark's file sources read no zero-byte files, so these
+are added from the file listing, with an empty text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ def read_text_files(spark: SparkSession, root: str, glob: str = "*.txt", recursi
     """``(path, text, n_bytes, modified_at)`` of every file under ``root`` matching ``glob``.
 
     Contents come from the binary-file source, which lists files in parallel,
-    and are decoded as UTF-8 by Spark.  Zero-byte files are skipped by Spark.
+    and are decoded as UTF-8 by Spark.  Zero-byte files have an empty text and no
+    modification time.
     """
     raw = (
         spark.read.format("binaryFile")
@@ -24,12 +25,16 @@ def read_text_files(spark: SparkSession, root: str, glob: str = "*.txt", recursi
         .option("recursiveFileLookup", str(recursive).lower())
         .load(root)
     )
-    return raw.select(
-        F.url_decode(F.regexp_replace("path", r"^file:(//)?", "")).alias("path"),
+    plain_path = F.url_decode(F.regexp_replace("path", r"^file:(//)?", "")).alias("path")
+    read = raw.select(
+        plain_path,
         F.decode("content", "UTF-8").alias("text"),
         F.col("length").alias("n_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "path string").select(plain_path)
+    empty = listed.join(read.select("path"), "path", "left_anti")
+    return read.union(empty.select("path", F.lit(""), F.lit(0), F.lit(None)))
 
 
 def corpus_from_files(files: DataFrame, root: str, collection: str | None = None) -> DataFrame:
@@ -64,5 +69,6 @@ def write_frequencies(freqs: DataFrame, path: str) -> None:
         .option("sep", ";")
         .option("header", False)
         .option("escape", '"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )

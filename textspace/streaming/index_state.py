@@ -66,7 +66,9 @@ class IndexStore:
                 .agg(F.min("a").alias("a"))
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         return {int(r["v"]): r["a"] for r in rows}
 

@@ -80,7 +80,9 @@ def _read_batches(spark: SparkSession, out: str, name: str, schema: str, before:
     try:
         done = spark.read.parquet(f"{out}/_done")
         data = spark.read.parquet(f"{out}/{name}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     chosen = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     if before is not None:
@@ -91,8 +93,8 @@ def _read_batches(spark: SparkSession, out: str, name: str, schema: str, before:
 # --- arrival audit ------------------------------------------------------------------
 
 
-AUDIT_DELTA = "collection string, day date, rows bigint, late bigint, new_files bigint"
-SEEN = "doc_id bigint"
+AUDIT_DELTA = "collection string, day date, rows bigint, late bigint"
+ARRIVALS = "doc_id bigint, ingested_at timestamp, collection string, day date"
 
 
 def ingest_audit_stream(
@@ -100,9 +102,9 @@ def ingest_audit_stream(
 ) -> DataFrame:
     """Files arriving per collection and UTC day of ingestion: rows, new files and late rows.
 
-    State is two append-only tables keyed by batch: ``seen`` (doc_ids already
-    arrived) and ``counts`` (per-batch counts).  A doc_id is new in the batch
-    and day it first arrives; a late row (ingested more than 24 hours after
+    State is two append-only tables keyed by batch: ``arrivals`` (each doc_id's
+    earliest arrival in the batch) and ``counts`` (per-batch counts).  A file is new on
+    the day of its earliest arrival over all batches, whatever their order; a late row (ingested more than 24 hours after
     modification) is counted, never dropped.
     """
 
@@ -115,35 +117,25 @@ def ingest_audit_stream(
             utc_day(F.col("ingested_at")).alias("day"),
             (F.col("ingested_at") > F.col("modified_at") + F.expr(LATE_AFTER)).alias("late"),
         )
-        seen = _read_batches(spark, out, "seen", SEEN, before=batch_id).select("doc_id")
-        first = (
-            rows.groupBy("doc_id")
-            .agg(F.min(F.struct("ingested_at", "collection", "day")).alias("f"))
-            .join(seen, "doc_id", "left_anti")
-        )
-        _write_batch(first.select("doc_id"), out, "seen", batch_id, attempt)
-        new = first.groupBy(F.col("f.collection").alias("collection"), F.col("f.day").alias("day")).agg(
-            F.count("*").alias("new_files")
-        )
-        counts = rows.groupBy("collection", "day").agg(
+        first = rows.groupBy("doc_id").agg(F.min(F.struct("ingested_at", "collection", "day")).alias("f"))
+        _write_batch(first.select("doc_id", "f.*"), out, "arrivals", batch_id, attempt)
+        delta = rows.groupBy("collection", "day").agg(
             F.count("*").alias("rows"), F.count(F.when(F.col("late"), 1)).alias("late")
         )
-        delta = counts.join(new, ["collection", "day"], "full_outer").select(
-            "collection",
-            "day",
-            F.coalesce("rows", F.lit(0)).alias("rows"),
-            F.coalesce("late", F.lit(0)).alias("late"),
-            F.coalesce("new_files", F.lit(0)).alias("new_files"),
-        )
         _write_batch(delta, out, "counts", batch_id, attempt)
         _commit(spark, out, batch_id, attempt)
 
     _run(file_stream(spark, source, schema, max_files), handle, f"{out}/_checkpoint")
-    deltas = _read_batches(spark, out, "counts", AUDIT_DELTA)
-    return deltas.groupBy("collection", "day").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("new_files").cast("long").alias("new_files"),
-        F.sum("late").cast("long").alias("late"),
+    counts = _read_batches(spark, out, "counts", AUDIT_DELTA)
+    arrivals = _read_batches(spark, out, "arrivals", ARRIVALS)
+    first = arrivals.groupBy("doc_id").agg(F.min(F.struct("ingested_at", "collection", "day")).alias("f"))
+    new = first.groupBy("f.collection", "f.day").agg(F.count("*").alias("new_files"))
+    # Every day with a first arrival has rows.
+    days = counts.groupBy("collection", "day").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("late").cast("long").alias("late")
+    )
+    return days.join(new, ["collection", "day"], "left").select(
+        "collection", "day", "rows", F.coalesce("new_files", F.lit(0)).cast("long").alias("new_files"), "late"
     )
 
 
