@@ -7,7 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 100
 CLOSING_MARKS = frozenset(".,;:!?")
 
