@@ -13,7 +13,7 @@ from textspace.session import broadcast_if_small
 DISTINCT_RSD = 0.01
 
 # Share of a query's squared weight whose terms name the candidates of approximate search.
-CANDIDATE_SHARE = 0.9
+CANDIDATE_SHARE = 0.97
 
 
 def approx_distinct_terms(terms: DataFrame, group: str) -> DataFrame:
