@@ -18,7 +18,7 @@ MIN_LENGTH = 12
 NEIGHBOUR_CHARS = 60
 WORD_BUCKETS = 48
 PATH_BUCKETS = 16
-TELLING = re.compile("[0-9]|[A-Z]{8}")
+TELLING = re.compile("[0-9]|(?:AKIA|ASIA)[A-Z]{16}")
 CANDIDATE = re.compile("[A-Za-z0-9+/_-]+")
 CANDIDATE_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
 WORD = re.compile(r"[^\W\d_]+")
@@ -39,7 +39,7 @@ FINDING_SCHEMA = "doc_id long, start int, candidate string, before string, featu
 
 
 def candidates_in(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every run of at least 12 letters, digits and ``+ / _ -`` with a digit or 8 capitals in a row."""
+    """Start and end of every run of at least 12 letters, digits and ``+ / _ -`` with a digit, or with an access key id that has none."""
     end = 0
     while sign := TELLING.search(text, end):
         start = sign.start()
