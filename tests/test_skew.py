@@ -7,9 +7,11 @@ costs one row per task rather than one per occurrence.
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 from tests import brute
+from textspace.operators.weighting import substring_df
 from textspace.operators.search import positive_cosine, sparse_dots, top_positive
 from textspace.plans.common import corpus_index, query_side
 from textspace.sources.corpus import latest_versions
@@ -58,3 +60,12 @@ def test_hot_file_and_common_term(spark):
     plan = _plan(latest_versions(files))
     assert "partial_max_by" in plan
     assert "WindowGroupLimit" in _plan(top) and "Partial" in _plan(top)
+
+
+def test_substring_frequency_of_one_very_long_run(spark):
+    run = "".join(random.Random(1).choices("abc", k=100_000))
+    texts = spark.createDataFrame([(1, f"x {run}"), (2, run[50_000:50_100]), (3, "abd")], "doc_id long, text string")
+    terms = [run[:30], run[50_010:50_090], run[50_010:50_089] + "d", "ab", "x", "zz"]
+    vocab = spark.createDataFrame([(t,) for t in terms], "term string")
+    found = dict(map(tuple, substring_df(texts, vocab).collect()))
+    assert found == {t: sum(t in r["text"] for r in texts.collect()) for t in terms}

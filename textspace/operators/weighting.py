@@ -158,49 +158,48 @@ def substring_df(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     breaks = ASCII_PUNCTUATION + digit_characters()
     spaced = F.translate("text", breaks, " " * len(breaks))
     # Written once: the runs feed both the substring expansion and the join back to documents.
-    runs = cut_lineage(
+    # Documents name a run by its digest, so that long runs are not shuffled with them.
+    texts_of_runs = cut_lineage(
         texts.select(
             "doc_id", F.explode(F.array_distinct(non_space_runs(spaced))).alias("run")
-        ),
+        ).withColumn("run_id", F.unhex(F.md5("run"))),
         "text_runs",
     )
-    distinct_runs = runs.select("run").distinct().withColumn("len", F.length("run"))
+    runs = texts_of_runs.select("doc_id", "run_id")
+    distinct_runs = texts_of_runs.groupBy("run_id").agg(F.first("run").alias("run"))
     terms = vocab.select("term").distinct().withColumn("tlen", F.length("term"))
 
-    start = F.explode(F.sequence(F.lit(1), F.col("len"))).alias("s")
-    subs = (
-        distinct_runs.select("run", "len", start)
-        .select(
-            "run",
-            F.explode(
-                F.sequence(F.lit(1), F.least(F.col("len") - F.col("s") + 1, F.lit(MAX_EXPANDED_TERM)))
-            ).alias("l"),
-            "s",
-        )
-        .select("run", F.expr("substring(run, s, l)").alias("term"))
+    # One window of at most k characters from every place of a run: a row never carries the whole run.
+    k = MAX_EXPANDED_TERM
+    windows = distinct_runs.select(
+        "run_id",
+        F.explode(
+            F.array_distinct(
+                F.transform(F.sequence(F.lit(1), F.length("run")), lambda s: F.substring(F.col("run"), s, F.lit(k)))
+            )
+        ).alias("head"),
     )
-    short_terms = terms.where(F.col("tlen") <= MAX_EXPANDED_TERM).select("term")
-    short_hits = subs.join(short_terms, "term", "left_semi").distinct()
+    heads = windows.select(
+        "run_id",
+        F.explode(
+            F.transform(F.sequence(F.lit(1), F.length("head")), lambda n: F.substring(F.col("head"), F.lit(1), n))
+        ).alias("term"),
+    )
+    short_terms = terms.where(F.col("tlen") <= k).select("term")
+    short_hits = heads.join(short_terms, "term", "left_semi").distinct()
 
-    # A long term occurs in a run only where its leading MAX_EXPANDED_TERM characters
-    # do, so long runs are cut into windows of that length and joined on the prefix.
-    k = MAX_EXPANDED_TERM
+    # A longer term occurs in a run only where its first k characters do.
     long_terms = terms.where(F.col("tlen") > k).withColumn("head", F.substring("term", 1, k))
-    windows = (
-        distinct_runs.where(F.col("len") > k)
-        .select("run", F.explode(F.sequence(F.lit(1), F.col("len") - k + 1)).alias("s"))
-        .select("run", F.expr(f"substring(run, s, {k})").alias("head"))
-        .distinct()
-    )
     long_hits = (
         windows.join(long_terms, "head")
-        .where(F.instr(F.col("run"), F.col("term")) > 0)
-        .select("term", "run")
+        .select("run_id", "term")
         .distinct()
+        .join(distinct_runs, "run_id")
+        .where(F.instr(F.col("run"), F.col("term")) > 0)
     )
 
-    hits = short_hits.select("term", "run").unionByName(long_hits)
-    doc_hits = runs.join(hits, "run").select("term", "doc_id").distinct()
+    hits = short_hits.select("term", "run_id").unionByName(long_hits.select("term", "run_id"))
+    doc_hits = runs.join(hits, "run_id").select("term", "doc_id").distinct()
     counts = doc_hits.groupBy("term").agg(F.count("*").alias("df"))
     return terms.select("term").join(counts, "term", "left").select(
         "term", F.coalesce("df", F.lit(0)).cast("long").alias("df")
