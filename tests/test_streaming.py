@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from textspace.operators.search import positive_cosine, sparse_dots, top_positive
 from textspace.plans.common import corpus_index, query_side
+from textspace.plans.streaming_jobs import streaming_query_search
 from textspace.streaming import jobs
 from textspace.streaming.index_state import IndexStore
 
@@ -109,3 +110,9 @@ def test_broken_state_is_not_taken_for_none(spark, scratch_dir):
         file.write("not a table")
     with pytest.raises(Exception):
         IndexStore(spark, scratch_dir, spark.createDataFrame([], "word string, lang string")).current()
+
+
+def test_search_stream_keeps_its_index_across_restarts(spark, small_tables, scratch_dir):
+    first = sorted(streaming_query_search(spark, small_tables, scratch_dir).collect())
+    assert first and sorted(streaming_query_search(spark, small_tables, scratch_dir).collect()) == first
+    assert len(os.listdir(f"{scratch_dir}/corpus")) == 1

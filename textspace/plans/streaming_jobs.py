@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +40,28 @@ def streaming_index_update(spark: SparkSession, folder: str, out_dir: str | None
     )
 
 
-def streaming_query_search(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Hits of queries answered as they arrive, against the index of the whole corpus."""
-    out = out_dir or work_dir(spark, "streaming_query_search")
+def _fixed_index(spark: SparkSession, folder: str, out: str) -> str:
+    """Folder of the index that queries are answered from: written by the first run, found again by later ones."""
+    try:
+        return f"{out}/corpus/{spark.read.parquet(f'{out}/corpus_written').agg(F.min('name')).first()[0]}"
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     idx = load_corpus_index(spark, folder)
-    # Each run writes the fixed index it answers from to a folder of its own.
-    corpus = f"{out}/corpus/{uuid.uuid4().hex}"
+    name = uuid.uuid4().hex
+    corpus = f"{out}/corpus/{name}"
     idx.index.select("doc_id", "term", "w").write.parquet(f"{corpus}/index")
     idx.idf.write.parquet(f"{corpus}/idf")
     idx.norms.select("doc_id", "ss").write.parquet(f"{corpus}/norms")
+    # Written last, so an index left by a run that failed is never used.
+    spark.createDataFrame([(name,)], "name string").write.parquet(f"{out}/corpus_written")
+    return corpus
+
+
+def streaming_query_search(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hits of queries answered as they arrive, against the index of the whole corpus at the first run."""
+    out = out_dir or work_dir(spark, "streaming_query_search")
+    corpus = _fixed_index(spark, folder, out)
     schema = table(spark, folder, "search_queries").schema
     return jobs.query_search_stream(
         spark,
