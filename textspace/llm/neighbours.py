@@ -81,8 +81,10 @@ def _first_links(nodes: DataFrame, degree: int) -> DataFrame:
                     x, ids = _matrix(block.column("code").to_pylist()), block.column("node").to_numpy()
                     squares = _squares(x, x)
                     np.fill_diagonal(squares, np.inf)
-                    near = np.argpartition(squares, min(degree, n - 1) - 1, 1)[:, : min(degree, n - 1)]
-                    yield _pairs([np.repeat(ids, near.shape[1])], [ids[near].ravel()], [np.take_along_axis(squares, near, 1).ravel()])
+                    links = min(degree, n - 1)
+                    near = np.argpartition(squares, links - 1, 1)[:, :links]
+                    distances = np.take_along_axis(squares, near, 1)
+                    yield _pairs([np.repeat(ids, links)], [ids[near].ravel()], [distances.ravel()])
 
     along = (nodes.select("node", "code", line).repartitionByRange(line).sortWithinPartitions(line) for line in LINES)
     first, second = (blocks.mapInArrow(link, PAIRS) for blocks in along)
@@ -150,8 +152,9 @@ def build_graph(nodes: DataFrame, degree: int = 16, rounds: int = 3) -> DataFram
 
 
 def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, breadth: int, entries: int = 64) -> DataFrame:
-    """``(query, node)``: the ``breadth`` nearest nodes that a greedy search finds for each of ``queries (query, node, code)``.
+    """``(query, node)``: the ``breadth`` nearest nodes that a greedy search finds for each query.
 
+    ``queries`` is ``(query, node, code)``.
     A search starts at the node equal to the query, if there is one, and at a fixed set of
     entry nodes.  Each round moves to the neighbours of all nodes that are among the
     nearest found and were not visited yet, and ends when there are none.
@@ -167,13 +170,14 @@ def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, breadth
         .agg(F.collect_list(F.struct(F.col("b").alias("node"), "code")).alias("near")),
         "graph_neighbours",
     )
-    start = nodes.orderBy(F.xxhash64("node"), "node").limit(entries).agg(F.collect_list(F.struct("node", "code")).alias("near"))
+    entry_nodes = nodes.orderBy(F.xxhash64("node"), "node").limit(entries)
+    start = entry_nodes.agg(F.collect_list(F.struct("node", "code")).alias("near"))
     asked = broadcast_if_small(queries.select("query", F.col("code").alias("query_code")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = ([], [], [])
-            rows = zip(batch.column("query").to_pylist(), batch.column("query_code").to_pylist(), batch.column("worst").to_pylist())
+            rows = zip(*(batch.column(name).to_pylist() for name in ("query", "query_code", "worst")))
             for (query, code, worst), near in zip(rows, batch.column("near")):
                 members = near.values
                 squares = _squares(_matrix([code]), _matrix(members.field("code").to_pylist()))[0]
@@ -197,8 +201,8 @@ def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, breadth
         limits = reached.groupBy("query").agg(
             F.when(F.count("*") < breadth, float("inf")).otherwise(F.max("distance")).alias("worst")
         )
-        frontier = reached.where("visited = 0").select("query", F.col("node").alias("a")).join(limits, "query").join(asked, "query")
-        seen = frontier.join(around, "a").select("query", "query_code", "worst", "near").mapInArrow(measure, PAIRS)
+        frontier = reached.where("visited = 0").select("query", F.col("node").alias("a"))
+        seen = frontier.join(limits, "query").join(asked, "query").join(around, "a").select("query", "query_code", "worst", "near").mapInArrow(measure, PAIRS)
         merged = reached.withColumn("visited", F.lit(1)).union(
             seen.select(F.col("a").alias("query"), F.col("b").alias("node"), "distance", F.lit(0))
         )
@@ -240,7 +244,9 @@ def nearest_vectors(
     pairs = found.join(members, "node").join(
         asked.select(F.col("vec_id").alias("query"), F.col("vector").alias("query_vector")), "query"
     )
-    square = F.aggregate(F.zip_with("vector", "query_vector", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
-    scored = pairs.where("vec_id <> query").select(F.col("query").alias("query_id"), "vec_id", F.sqrt(square).alias("score"))
+    squares = F.zip_with("vector", "query_vector", lambda x, y: (x - y) * (x - y))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    scored = pairs.where("vec_id <> query").select(F.col("query").alias("query_id"), "vec_id", distance.alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

@@ -30,7 +30,10 @@ DICTIONARY = (
     "version video volume week your"
 ).split()
 # Formats that name themselves: access key ids and tokens with a fixed prefix, or a value assigned to a telling name.
-SECRET_FORMAT = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+SECRET_FORMAT = (
+    r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}"
+    r"|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+)
 SECRET_NAME = r"(?i)(password|passwd|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*[\"']?$"
 # Plain numbers, dates, UUIDs, and checksums that are called so.
 HARMLESS_FORMAT = r"^([0-9]+([-/][0-9]+)*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
@@ -39,7 +42,10 @@ FINDING_SCHEMA = "doc_id long, start int, candidate string, before string, featu
 
 
 def candidates_in(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every run of at least 12 letters, digits and ``+ / _ -`` with a digit, or with an access key id that has none."""
+    """Start and end of every run of at least 12 letters, digits and ``+ / _ -``.
+
+    A run needs a digit, unless it holds an access key id without one.
+    """
     end = 0
     while sign := TELLING.search(text, end):
         start = sign.start()
@@ -71,7 +77,8 @@ def features_of(candidate: str, before: str, after: str, path: str, dictionary:
         words[zlib.crc32(word.encode()) % WORD_BUCKETS] += 1.0
     for part in re.split(r"[/\\.]", path.lower()):
         paths[zlib.crc32(part.encode()) % PATH_BUCKETS] += 1.0
-    return [float(len(candidate)), len(set(candidate)) / len(candidate), min(covered / len(candidate), 1.0), *shares, *words, *paths]
+    size = len(candidate)
+    return [float(size), len(set(candidate)) / size, min(covered / size, 1.0), *shares, *words, *paths]
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source", dictionary: list[str] = DICTIONARY) -> DataFrame:
@@ -104,7 +111,9 @@ def format_label(candidate: Column, before: Column) -> Column:
 def secret_probability(found: DataFrame, labelled: DataFrame, max_labelled: int, trees: int, depth: int) -> DataFrame:
     """``found`` with ``probability``, from a random forest fitted on ``labelled (features, label)``."""
     sample = cut_lineage(
-        labelled.orderBy(F.xxhash64("features"), "label").limit(max_labelled).select("features", F.col("label").cast("double")),
+        labelled.orderBy(F.xxhash64("features"), "label")
+        .limit(max_labelled)
+        .select("features", F.col("label").cast("double")),
         "secret_labels",
     )
     classes = [row["label"] for row in sample.select("label").distinct().collect()]
@@ -161,9 +170,11 @@ def redact_secrets(docs: DataFrame, found: DataFrame, mark: str = "[secret]") ->
 
     All rows and columns stay; ``n_chars``, where there is one, follows the new text.
     """
-    secrets = cut_lineage(
+    by_document = cut_lineage(
         found.where("is_secret").groupBy("doc_id").agg(F.collect_set("candidate").alias("secrets")), "secrets"
-    ).select(F.col("doc_id").alias("found_in"), F.reverse(F.array_sort(F.transform("secrets", _with_length))).alias("found_secrets"))
+    )
+    longest_first = F.reverse(F.array_sort(F.transform("secrets", _with_length)))
+    secrets = by_document.select(F.col("doc_id").alias("found_in"), longest_first.alias("found_secrets"))
     joined = docs.join(broadcast_if_small(secrets), docs["doc_id"].eqNullSafe(F.col("found_in")), "left")
     clean = F.aggregate(
         "found_secrets", F.col("text"), lambda text, secret: F.replace(text, secret["candidate"], F.lit(mark))

@@ -105,10 +105,8 @@ def fingerprint_classes(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     first = in_cells.groupBy("cell").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
     stars = in_cells.join(first.select("cell", "least"), "cell").where(_near("fp", "least", max_bits))
     grouped = connected_components(stars.select(F.col("fp").alias("a"), F.col("least").alias("b")), "simhash_stars")
-    classes = cut_lineage(
-        nodes.join(grouped.withColumnRenamed("node", "fp"), "fp", "left").select("fp", F.coalesce("root", "fp").alias("root")),
-        "simhash_classes",
-    )
+    rooted = nodes.join(grouped.withColumnRenamed("node", "fp"), "fp", "left")
+    classes = cut_lineage(rooted.select("fp", F.coalesce("root", "fp").alias("root")), "simhash_classes")
 
     cells = classes.select("fp", "root", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
     mixed = cells.groupBy("cell").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")

@@ -128,9 +128,8 @@ def build_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [*some.schema.names, "chars", "tokens"])
 
     edits = F.col("edits") if "edits" in docs.columns else F.lit(None)
-    narrow = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), edits.cast(EDITS).alias("edits")
-    )
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    narrow = docs.select(F.col("doc_id").cast("long"), text.alias("text"), edits.cast(EDITS).alias("edits"))
     return narrow.mapInArrow(trees_of, TREE_SCHEMA)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -44,8 +45,12 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
+def _page_name(page_id: Column) -> Column:
+    return F.concat(F.lit("<urn:page:"), page_id, F.lit(">"))
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write a WARC record for every row of ``pages (page_id, url, html)`` to uncompressed files in the new folder ``path``.
+    """Write a WARC record for every row of ``pages (page_id, url, html)`` to files in the new folder ``path``.
 
     Of pages with equal payloads of at least 1000 bytes, the one with the largest
     page_id is written whole, the others as revisits of it.  ``captured_at`` (an ISO 8601
@@ -53,7 +58,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     have the time of the write.  A null html is an empty payload, a null url gives no target.
     Rows without a page_id are written whole, and so are repeated rows of a response.
     """
-    now = pages.sparkSession.sql("select date_format(to_utc_timestamp(now(), current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")").first()[0]
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captured = F.coalesce(F.col("captured_at"), F.lit(now)) if "captured_at" in pages.columns else F.lit(now)
     records = pages.select(
         F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), captured.alias("captured_at")
@@ -71,12 +76,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     text = F.concat(
         F.lit(_first_line(run := str(uuid.uuid4()))),
         _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        _field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
+        _field("WARC-Record-ID", _page_name(F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
         _field("WARC-Date", F.col("captured_at")),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         _field("WARC-Payload-Length", F.col("n_bytes").cast("string")),
-        _field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("response_id").cast("string"), F.lit(">")))),
+        _field("WARC-Refers-To", F.when(revisit, _page_name(F.col("response_id").cast("string")))),
         _field("Content-Length", F.when(revisit, "0").otherwise(F.col("n_bytes").cast("string"))),
         F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.col("html")),
