@@ -17,6 +17,8 @@ from textspace.functions.text import ASCII_PUNCTUATION, digit_characters, non_sp
 # Runs up to this length are expanded into all their substrings when counting
 # document frequency by substring; longer terms are matched by a containment join.
 MAX_EXPANDED_TERM = 48
+# Characters of a run that are searched together.
+CHUNK = 1_024
 
 
 def raw_tf(terms: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -166,24 +168,21 @@ def substring_df(texts: DataFrame, vocab: DataFrame) -> DataFrame:
         "text_runs",
     )
     runs = texts_of_runs.select("doc_id", "run_id")
-    distinct_runs = texts_of_runs.groupBy("run_id").agg(F.first("run").alias("run"))
+    distinct_runs = texts_of_runs.select("run_id", "run").distinct()
     terms = vocab.select("term").distinct().withColumn("tlen", F.length("term"))
 
-    # One window of at most k characters from every place of a run: a row never carries the whole run.
+    # One window of at most k characters from every place of a run.  Runs are first cut into
+    # overlapping chunks, so that a row never carries a whole long run.
     k = MAX_EXPANDED_TERM
-    windows = distinct_runs.select(
-        "run_id",
-        F.explode(
-            F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.length("run")), lambda s: F.substring(F.col("run"), s, F.lit(k)))
-            )
-        ).alias("head"),
-    )
-    heads = windows.select(
-        "run_id",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.length("head")), lambda n: F.substring(F.col("head"), F.lit(1), n))
-        ).alias("term"),
+    numbers = lambda last: F.explode(F.sequence(F.lit(1), last))
+    chunks = distinct_runs.select("run_id", "run", numbers(F.ceil(F.length("run") / CHUNK)).alias("c")).select(
+        "run_id", F.substring("run", (F.col("c") - 1).cast("int") * CHUNK + 1, F.lit(CHUNK + k - 1)).alias("chunk")
+    )
+    windows = chunks.select("run_id", "chunk", numbers(F.least(F.length("chunk"), F.lit(CHUNK))).alias("s")).select(
+        "run_id", F.substring("chunk", F.col("s"), F.lit(k)).alias("head")
+    )
+    heads = windows.select("run_id", "head", numbers(F.length("head")).alias("n")).select(
+        "run_id", F.substring("head", F.lit(1), F.col("n")).alias("term")
     )
     short_terms = terms.where(F.col("tlen") <= k).select("term")
     short_hits = heads.join(short_terms, "term", "left_semi").distinct()
