@@ -7,8 +7,9 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 800_000
 WORDS_AT_ONCE = 100
+CHARS_AT_ONCE = 1_000_000
 CLOSING_MARKS = frozenset(".,;:!?")
 
 
@@ -76,7 +77,19 @@ class WordEncoder:
         return np.array(self._ids(word), "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts as little-endian unsigned 32-bit integers; a null text has none."""
+        """Ids of whole texts as little-endian unsigned 32-bit integers; a null text has none.
+
+        Texts are split into words a few at a time, as the words take much more memory than the text.
+        """
+        found, start, chars = [], 0, 0
+        for at, text in enumerate(texts, 1):
+            chars += len(text or "")
+            if chars >= CHARS_AT_ONCE or at == len(texts):
+                found += self._encode_texts(texts[start:at])
+                start, chars = at, 0
+        return found
+
+    def _encode_texts(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         known = self.known
         missing = set().union(*split).difference(known)

@@ -57,9 +57,8 @@ def term_evidence(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["term", "before", "toxic"])
 
     uses = texts.select("text", "toxic").mapInArrow(first_uses, "term string, before string, toxic int")
-    return (
-        uses.select("term", "toxic", F.xxhash64("before").alias("before")).distinct().groupBy("term", "toxic").agg(F.count("*").alias("n"))
-    )
+    contexts = uses.select("term", "toxic", F.xxhash64("before").alias("before")).distinct()
+    return contexts.groupBy("term", "toxic").agg(F.count("*").alias("n"))
 
 
 def telling_terms(texts: DataFrame, max_terms: int, certainty: float = 2.5) -> list[str]:
@@ -116,7 +115,6 @@ class ExampleIndex:
     neighbours: int
     postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     block_max: np.ndarray | None = None
-    _known: dict = field(default_factory=dict)
 
     @classmethod
     def build(cls, terms, idf, examples, neighbours: int) -> ExampleIndex:
@@ -135,9 +133,8 @@ class ExampleIndex:
         ids, labels = np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], float)
         # Half a toxic example is added to each side, so that an empty set of examples gives one half.
         base_rate = (sum(blank) + 0.5) / (len(blank) + 1)
-        return cls(
-            terms, idf, ids, labels, base_rate, neighbours, [(np.array(e, int), np.array(w)) for e, w in postings], block_max
-        )
+        lists = [(np.array(e, int), np.array(w)) for e, w in postings]
+        return cls(terms, idf, ids, labels, base_rate, neighbours, lists, block_max)
 
     @staticmethod
     def _unit(idf: np.ndarray, terms: list[int], counts: list[int]) -> np.ndarray:
@@ -177,15 +174,10 @@ class ExampleIndex:
         """
         if not terms:
             return self.base_rate, [], []
-        key = (*terms, *counts)
-        if key not in self._known:
-            at, cosines = self.nearest(terms, counts)
-            votes = cosines / (1.1 - cosines)
-            share = (votes @ self.labels[at] + self.base_rate) / (votes.sum() + 1)
-            if len(self._known) > 100_000:
-                self._known.clear()
-            self._known[key] = (float(min(max(share, 0), 1)), self.ids[at].tolist(), cosines.tolist())
-        return self._known[key]
+        at, cosines = self.nearest(terms, counts)
+        votes = cosines / (1.1 - cosines)
+        share = (votes @ self.labels[at] + self.base_rate) / (votes.sum() + 1)
+        return float(min(max(share, 0), 1)), self.ids[at].tolist(), cosines.tolist()
 
 
 def score_toxicity(
@@ -213,7 +205,8 @@ def score_toxicity(
         .limit(max_examples),
         "toxicity_labels",
     )
-    texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"), "toxicity_texts")
+    named = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = cut_lineage(named.join(F.broadcast(chosen), "doc_id"), "toxicity_texts")
     terms = telling_terms(texts.dropDuplicates(["doc_id"]), max_terms)
 
     vectors = cut_lineage(term_vectors(docs, terms), "toxicity_vectors")
@@ -239,7 +232,8 @@ def score_toxicity(
                 ["doc_id", "score", "neighbour_ids", "cosines"],
             )
 
-    return vectors.mapInArrow(score_batches, "doc_id long, score double, neighbour_ids array<long>, cosines array<double>")
+    schema = "doc_id long, score double, neighbour_ids array<long>, cosines array<double>"
+    return vectors.mapInArrow(score_batches, schema)
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, toxic_from: float = 0.3) -> DataFrame:
