@@ -187,17 +187,13 @@ def test_nearest_vectors_against_brute_force(spark):
     rows += [(9000, None, 0), (9001, [0.0] * 16, 0), (9002, [float("nan")] * 16, 0), (9003, [None] * 16, 0), (9004, [1.0], 0), (None, x[0].tolist(), 0), rows[0]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, node int")
     asked = spark.createDataFrame([(i,) for i in [*range(0, 1500, 50), 9000, 9001, 9999]], "vec_id long")
-    found = nearest_vectors(table, asked, breadth=100).toPandas()
+    found = nearest_vectors(table, asked).toPandas()
     assert len(found) == 300
-    hits = 0
     for query, rows in found.groupby("query_id"):
         distances = np.sqrt(((x.astype(float) - x[query].astype(float)) ** 2).sum(1))
         distances[query] = np.inf
         true = np.lexsort((np.arange(1500), distances))[:10]
         rows = rows.sort_values("rank")
         assert np.allclose(rows.score, distances[rows.vec_id]) and rows["rank"].tolist() == list(range(1, 11))
-        hits += len({*true} & {*rows.vec_id})
-        if 100 <= query < 600:
-            assert rows.vec_id.tolist() == true.tolist()
-    assert hits >= 0.9 * len(found)
+        assert rows.vec_id.tolist() == true.tolist()
     assert nearest_vectors(table.limit(0), asked).count() == nearest_vectors(table.where("vec_id = 50"), asked).count() == 0

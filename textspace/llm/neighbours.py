@@ -1,8 +1,9 @@
-"""Approximate nearest neighbours: a neighbour graph built by NN-descent and searched greedily."""
+"""Exact nearest neighbours: every query is measured against every vector, in blocks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from textspace.session import broadcast_if_small, cut_lineage
+from textspace.session import cut_lineage
 
 BLOCK_ROWS = 1_024
-LINKS_PER_ROW = 256
-LINES = ("line_0", "line_1")
-PAIRS = "a long, b long, distance float"
+# Components of the queries that one pass over the vectors holds in memory.
+QUERY_NUMBERS = 2_000_000
+PAIRS = "asked long, node long, first_id long, distance double"
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -34,219 +35,107 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
     return rows.where(F.size("vector") == (sizes["n"] if sizes else 0)).withColumn("node", F.xxhash64("vector"))
 
 
-def encode_nodes(vectors: DataFrame) -> DataFrame:
-    """``(node, code, line_0, line_1)``: one row per distinct vector, as 16-bit floats relative to the largest component.
-
-    The lines are the vector's places along random directions.
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Distances of the rows of ``x`` and ``y``, summed in the order of the components, as the scores are."""
+    total = np.zeros(len(x))
+    for a, b in zip(x.T, y.T):
+        total += (a - b) * (a - b)
+    return np.sqrt(total)
+
+
+class NearestSoFar:
+    """The ``n`` nearest nodes of each query among the blocks seen; ties go to the smaller ``first_id``."""
+
+    def __init__(self, queries: np.ndarray, n: int):
+        self.queries, self.n = queries, n
+        self.squares = (queries * queries).sum(1)
+        self.distance = np.full((len(queries), n), np.inf)
+        self.first_id = np.full((len(queries), n), np.iinfo("i8").max)
+        self.node = np.zeros((len(queries), n), np.int64)
+
+    def add(self, x: np.ndarray, nodes: np.ndarray, first_ids: np.ndarray) -> None:
+        """A matrix product rules out most pairs, with a margin for its rounding; the rest are measured exactly."""
+        x_squares = (x * x).sum(1)
+        for at in range(0, len(self.queries), BLOCK_ROWS):
+            part = slice(at, at + BLOCK_ROWS)
+            sums = self.squares[part, None] + x_squares
+            rough = sums - 2 * self.queries[part] @ x.T
+            margin = sums * (x.shape[1] + 8) * 1e-15
+            limit = self.distance[part, -1] ** 2
+            if len(x) > self.n:
+                limit = np.fmin(limit, np.partition(rough + margin, self.n - 1, 1)[:, self.n - 1])
+            # Written so that pairs whose squares overflow are measured too.
+            rows, columns = np.nonzero(~(rough - margin > limit[:, None] * (1 + 1e-12)))
+            exact = _distances(self.queries[at + rows], x[columns])
+            ends = np.searchsorted(rows, np.arange(len(rough) + 1))
+            for row in np.unique(rows):
+                new, q = slice(ends[row], ends[row + 1]), at + row
+                distance = np.concatenate((self.distance[q], exact[new]))
+                first_id = np.concatenate((self.first_id[q], first_ids[columns[new]]))
+                node = np.concatenate((self.node[q], nodes[columns[new]]))
+                best = np.lexsort((first_id, distance))[: self.n]
+                self.distance[q], self.first_id[q], self.node[q] = distance[best], first_id[best], node[best]
+
+
+def _nearest_nodes(nodes: DataFrame, queries: DataFrame, n: int) -> DataFrame:
+    """``(asked, node, first_id, distance)``: the ``n`` nearest ``nodes`` of each of ``queries (node, vector)``.
+
+    The queries are held in memory; every partition of ``nodes`` gives its own nearest, of which the best stay.
     """
-    largest = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                scaled = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1) / largest
-                lines = scaled @ np.random.default_rng(5).normal(size=(scaled.shape[1], len(LINES)))
-                codes = pa.array([row.tobytes() for row in scaled.astype("<f2")], pa.binary())
-                columns = [batch.column("node"), codes, *map(pa.array, lines.T.copy())]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "code", *LINES])
-
-    distinct = vectors.groupBy("node").agg(F.first("vector").alias("vector"))
-    return distinct.mapInArrow(encode, "node long, code binary, " + ", ".join(f"{line} double" for line in LINES))
-
-
-def _matrix(codes: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), "<f2").reshape(len(codes), -1).astype(np.float32)
-
-
-def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1)[None] - 2 * x @ y.T, 0)
-
-
-def _pairs(a: list[np.ndarray], b: list[np.ndarray], distance: list[np.ndarray]) -> pa.RecordBatch:
-    columns = [pa.array(np.concatenate(a), pa.int64()), pa.array(np.concatenate(b), pa.int64())]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(distance), pa.float32())], ["a", "b", "distance"])
-
-
-def _first_links(nodes: DataFrame, degree: int) -> DataFrame:
-    """Links within blocks of nodes that lie side by side along a random direction.
-
-    There are two directions, as neighbours of neighbours would else never leave their block.
-    """
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = queries.select("node", "vector").collect()
+    asked = np.array([row["node"] for row in rows], np.int64)
+    held = nodes.sparkSession.sparkContext.broadcast(np.array([row["vector"] for row in rows], float))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not len(asked):
+            return
+        best = NearestSoFar(held.value, n)
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 block = batch.slice(at, BLOCK_ROWS)
-                if (n := block.num_rows) > 1:
-                    x, ids = _matrix(block.column("code").to_pylist()), block.column("node").to_numpy()
-                    squares = _squares(x, x)
-                    np.fill_diagonal(squares, np.inf)
-                    links = min(degree, n - 1)
-                    near = np.argpartition(squares, links - 1, 1)[:, :links]
-                    distances = np.take_along_axis(squares, near, 1)
-                    yield _pairs([np.repeat(ids, links)], [ids[near].ravel()], [distances.ravel()])
-
-    along = (nodes.select("node", "code", line).repartitionByRange(line).sortWithinPartitions(line) for line in LINES)
-    first, second = (blocks.mapInArrow(link, PAIRS) for blocks in along)
-    return _nearest(first.union(second).distinct(), "a", "b", degree)
-
-
-def _nearest(pairs: DataFrame, by: str, other: str, n: int) -> DataFrame:
-    """The ``n`` nearest pairs of each ``by``; most are dropped before the shuffle."""
-    order = Window.partitionBy(by).orderBy("distance", other)
+                ids = (block.column(name).to_numpy() for name in ("node", "first_id"))
+                best.add(_matrix(block.column("vector")), *ids)
+        found = best.first_id < np.iinfo("i8").max
+        columns = [np.repeat(asked, n)[found.ravel()], best.node[found], best.first_id[found], best.distance[found]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["asked", "node", "first_id", "distance"])
+
+    order = Window.partitionBy("asked").orderBy("distance", "first_id")
+    pairs = nodes.select("node", "first_id", "vector").mapInArrow(search, PAIRS)
     return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place")
 
 
-def _join_neighbours(nodes: DataFrame, links: DataFrame, degree: int) -> DataFrame:
-    """Compare the neighbours of every node with each other; return the pairs that are nearer than a present link.
-
-    Neighbours are the node's own links and the nearest nodes that link to it.
-    """
-    worst = links.groupBy("a").agg(F.max("distance").alias("worst")).withColumnRenamed("a", "node")
-    members = nodes.select("node", "code").join(worst, "node")
-    back = _nearest(links, "b", "a", degree).select(F.col("b").alias("centre"), F.col("a").alias("node"))
-    around = links.select(F.col("a").alias("centre"), F.col("b").alias("node")).union(back).distinct()
-    groups = (
-        around.join(members, "node")
-        .groupBy("centre")
-        .agg(F.collect_list(F.struct("node", "code", "worst")).alias("members"))
-        .select("members")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch.column("members")
-            flat, ends = members.flatten(), np.cumsum([len(group) for group in members])
-            if not len(flat):
-                continue
-            ids, worst = flat.field("node").to_numpy(), flat.field("worst").to_numpy()
-            codes, found = _matrix(flat.field("code").to_pylist()), ([], [], [])
-            for start, end in zip([0, *ends[:-1]], ends):
-                own, squares = ids[start:end], _squares(codes[start:end], codes[start:end])
-                np.fill_diagonal(squares, np.inf)
-                a, b = np.nonzero(squares < worst[start:end, None])
-                for part, values in zip(found, (own[a], own[b], squares[a, b])):
-                    part.append(values)
-            yield _pairs(*found)
-
-    return groups.mapInArrow(compare, PAIRS)
-
-
-def build_graph(nodes: DataFrame, degree: int = 16, rounds: int = 3) -> DataFrame:
-    """``(a, b, distance)``: links from every node to ``degree`` near ones, by NN-descent.
-
-    Starts from links within blocks.  Each round compares the neighbours of
-    neighbours and keeps the nearest; it ends early when under 1 in 1000 links is new.
-    """
-    links = cut_lineage(_first_links(nodes, degree), "graph")
-    for _ in range(rounds):
-        closer = _join_neighbours(nodes, links, degree)
-        merged = links.withColumn("old", F.lit(1)).union(closer.withColumn("old", F.lit(0)))
-        best = merged.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.max("old").alias("old"))
-        links = cut_lineage(_nearest(best, "a", "b", degree), "graph")
-        new, total = links.agg(F.sum(1 - F.col("old")), F.count("*")).first()
-        links = links.drop("old")
-        if (new or 0) * 1000 < total:
-            break
-    return links
-
-
-def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame, breadth: int, entries: int = 64) -> DataFrame:
-    """``(query, node)``: the ``breadth`` nearest nodes that a greedy search finds for each query.
-
-    ``queries`` is ``(query, node, code)``.
-    A search starts at the node equal to the query, if there is one, and at a fixed set of
-    entry nodes.  Each round moves to the neighbours of all nodes that are among the
-    nearest found and were not visited yet, and ends when there are none.
-    """
-    # All links count in both directions: many nodes are reached only from the few that everything is near to.
-    both = links.select("a", "b").union(links.select("b", "a")).distinct()
-    parts = both.groupBy("a").agg(F.ceil(F.count("*") / LINKS_PER_ROW).alias("parts"))
-    codes = nodes.select(F.col("node").alias("b"), "code")
-    around = cut_lineage(
-        both.join(codes, "b")
-        .join(parts, "a")
-        .groupBy("a", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct(F.col("b").alias("node"), "code")).alias("near")),
-        "graph_neighbours",
-    )
-    entry_nodes = nodes.orderBy(F.xxhash64("node"), "node").limit(entries)
-    start = entry_nodes.agg(F.collect_list(F.struct("node", "code")).alias("near"))
-    asked = broadcast_if_small(queries.select("query", F.col("code").alias("query_code")))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = ([], [], [])
-            rows = zip(*(batch.column(name).to_pylist() for name in ("query", "query_code", "worst")))
-            for (query, code, worst), near in zip(rows, batch.column("near")):
-                members = near.values
-                squares = _squares(_matrix([code]), _matrix(members.field("code").to_pylist()))[0]
-                better = squares <= worst
-                ids = members.field("node").to_numpy()[better]
-                for part, values in zip(found, (np.full(len(ids), query), ids, squares[better])):
-                    part.append(values)
-            if found[0]:
-                yield _pairs(*found)
-
-    own = queries.select("query", "node", F.lit(0.0).cast("float").alias("distance"), F.lit(0).alias("visited"))
-    first = asked.join(F.broadcast(start)).withColumn("worst", F.lit(float("inf")))
-    entered = first.select("query", "query_code", "worst", "near").mapInArrow(measure, PAIRS)
-    reached = cut_lineage(
-        own.join(nodes.select("node"), "node", "left_semi").select(own.columns)
-        .union(entered.select(F.col("a").alias("query"), F.col("b").alias("node"), "distance", F.lit(0)))
-        .groupBy("query", "node").agg(F.min("distance").alias("distance"), F.max("visited").alias("visited")),
-        "graph_search",
-    )
-    while not reached.where("visited = 0").isEmpty():
-        limits = reached.groupBy("query").agg(
-            F.when(F.count("*") < breadth, float("inf")).otherwise(F.max("distance")).alias("worst")
-        )
-        frontier = reached.where("visited = 0").select("query", F.col("node").alias("a"))
-        seen = frontier.join(limits, "query").join(asked, "query").join(around, "a").select("query", "query_code", "worst", "near").mapInArrow(measure, PAIRS)
-        merged = reached.withColumn("visited", F.lit(1)).union(
-            seen.select(F.col("a").alias("query"), F.col("b").alias("node"), "distance", F.lit(0))
-        )
-        best = merged.groupBy("query", "node").agg(F.min("distance").alias("distance"), F.max("visited").alias("visited"))
-        reached = cut_lineage(_nearest(best, "query", "node", breadth), "graph_search")
-    return reached.select("query", "node")
-
-
 def nearest_vectors(
-    table: DataFrame,
-    query_ids: DataFrame,
-    k: int = 10,
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-    degree: int = 16,
-    rounds: int = 3,
-    breadth: int = 600,
+    table: DataFrame, query_ids: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
     """The ``k`` nearest rows of ``table`` by Euclidean distance for each of its rows named in ``query_ids (vec_id)``.
 
     Returns ``query_id, rank`` (from 1), ``vec_id`` and ``score``, the distance in double
-    precision on the original vectors; ties go to the smaller vec_id and a row never
-    finds itself.  The search is approximate: a larger ``breadth`` finds more of the
-    true neighbours.  Equal vectors are one node of the graph, so copies cost nothing
-    and are all found.  Vectors that are null or zero, or hold null or non-finite
+    precision; ties go to the smaller vec_id and a row never finds itself.  The search is
+    exact: its work is the number of distinct queries times that of distinct vectors.
+    Vectors that are null or zero, or hold null or non-finite
     components, take no part, nor do those of another length than most.  Of repeated
     rows with one id, one counts.
     """
     vectors = cut_lineage(usable_vectors(table, id_column, vector_column).dropDuplicates(["vec_id"]), "vectors")
-    nodes = cut_lineage(encode_nodes(vectors), "graph_nodes")
-    links = build_graph(nodes, degree, rounds)
-    asked = cut_lineage(vectors.join(query_ids.select("vec_id").distinct(), "vec_id", "left_semi"), "graph_queries")
-    queries = asked.select(F.col("vec_id").alias("query"), "node").join(nodes.select("node", "code"), "node")
-    found = search_graph(nodes, links, queries, breadth)
+    distinct = vectors.groupBy("node").agg(F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"))
+    nodes = cut_lineage(distinct, "distinct_vectors")
+    asked = cut_lineage(vectors.join(query_ids.select("vec_id").distinct(), "vec_id", "left_semi"), "asked_vectors")
+    queries = cut_lineage(asked.dropDuplicates(["node"]), "distinct_queries")
+    numbers = queries.agg(F.sum(F.size("vector"))).first()[0] or 0
+    passes = numbers // QUERY_NUMBERS + 1
+    # One more than k, as the query is among them.
+    parts = (queries.where(F.pmod(F.xxhash64("node"), F.lit(passes)) == i) for i in range(passes))
+    found = reduce(DataFrame.union, [cut_lineage(_nearest_nodes(nodes, part, k + 1), "nearest") for part in parts])
 
     by_id = Window.partitionBy("node").orderBy("vec_id")
-    # One more than k, as the query may be among them.
-    members = vectors.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1).drop("place")
-    pairs = found.join(members, "node").join(
-        asked.select(F.col("vec_id").alias("query"), F.col("vector").alias("query_vector")), "query"
-    )
-    squares = F.zip_with("vector", "query_vector", lambda x, y: (x - y) * (x - y))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-    scored = pairs.where("vec_id <> query").select(F.col("query").alias("query_id"), "vec_id", distance.alias("score"))
+    members = vectors.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
+    named = asked.select(F.col("vec_id").alias("query_id"), F.col("node").alias("asked"))
+    pairs = found.select("asked", "node", F.col("distance").alias("score")).join(members.select("node", "vec_id"), "node")
+    scored = pairs.join(named, "asked").where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
