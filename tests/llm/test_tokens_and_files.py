@@ -197,3 +197,16 @@ def test_nearest_vectors_against_brute_force(spark):
         assert np.allclose(rows.score, distances[rows.vec_id]) and rows["rank"].tolist() == list(range(1, 11))
         assert rows.vec_id.tolist() == true.tolist()
     assert nearest_vectors(table.limit(0), asked).count() == nearest_vectors(table.where("vec_id = 50"), asked).count() == 0
+
+
+def test_one_huge_vector_does_not_hide_neighbours(spark):
+    x = np.random.default_rng(7).normal(size=(1500, 16))
+    x[3] = 1e8
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id % 50 = 3").select("vec_id")).toPandas()
+    for query, rows in found.groupby("query_id"):
+        distances = np.sqrt(((x - x[query]) ** 2).sum(1))
+        distances[query] = np.inf
+        want = np.sort(distances)[:10]
+        assert np.allclose(rows.sort_values("rank").score, want, rtol=1e-12)
+    assert len(found) == 300
