@@ -174,3 +174,15 @@ def test_secrets(spark):
     assert scan_secrets(docs.limit(0)).count() == 0
     reviewed = found.select("doc_id", "start", F.lit(0).alias("label"))
     assert scan_secrets(docs, reviewed).where("is_secret").count() == 0
+
+
+def test_secrets_of_any_length_and_characters(spark):
+    # All credentials are made up for the test.
+    values = ["correct-horse-battery", "hunter2", "Xk9!fT#2pQ", "sk_live_" + "abcdefghijklmnopqrst", "two words"]
+    forms = ['password = "{}"', "pwd: {}", "password={}", "pay with {}", "secret: '{}'"]
+    texts = {i: f"{words(i, 5)} {forms[i % 5].format(values[i % 5])} {words(i, 3)} order 40{i:014d} end" for i in range(60)}
+    docs = table(spark, texts | {70: "my pwd: the and the other"})
+    clean = {r["doc_id"]: r["text"] for r in redact_secrets(docs, scan_secrets(docs)).collect()}
+    for i, text in texts.items():
+        assert clean[i] == text.replace(values[i % 5], "[secret]")
+    assert clean[70].endswith(" and the other")

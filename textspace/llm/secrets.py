@@ -30,18 +30,23 @@ DICTIONARY = (
     "version video volume week your"
 ).split()
 # Formats that name themselves: access key ids and tokens with a fixed prefix, or a value assigned to a telling name.
-SECRET_FORMAT = (
-    r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}"
-    r"|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+KNOWN_PREFIX = (
+    r"((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}"
+    r"|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"
 )
-SECRET_NAME = r"(?i)(password|passwd|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*[\"']?$"
+SECRET_FORMAT = f"^{KNOWN_PREFIX}$"
+ASSIGNMENT = r"(?i)(password|passwd|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*"
+SECRET_NAME = ASSIGNMENT + r"[\"']?$"
+PREFIXED = re.compile(KNOWN_PREFIX)
+# A value in quotes ends at the closing one, any other at a space, quote or angle bracket.
+ASSIGNED = re.compile(ASSIGNMENT + r"""(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|["']?(?P<bare>[^\s"'<>]+))""")
 # Plain numbers, dates, UUIDs, and checksums that are called so.
 HARMLESS_FORMAT = r"^([0-9]+([-/][0-9]+)*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 HARMLESS_NAME = r"(?i)(sha-?[0-9]*|md5|checksum|commit|revision|etag)[\"']?\s*[:= ]\s*[\"']?$"
 FINDING_SCHEMA = "doc_id long, start int, candidate string, before string, features array<double>"
 
 
-def candidates_in(text: str) -> Iterator[tuple[int, int]]:
+def _runs_in(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every run of at least 12 letters, digits and ``+ / _ -``.
 
     A run needs a digit, unless it holds an access key id without one.
@@ -56,6 +61,25 @@ def candidates_in(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def candidates_in(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every string that may be a secret, in order; those that overlap are one.
+
+    These are long runs with a digit, strings with a known prefix, and whatever is
+    assigned to a telling name, however short and of whichever characters.
+    """
+    spans = [*_runs_in(text), *(match.span() for match in PREFIXED.finditer(text))]
+    spans += [match.span(match.lastgroup) for match in ASSIGNED.finditer(text)]
+    start = end = 0
+    for first, last in sorted(spans):
+        if first >= end:
+            if end:
+                yield start, end
+            start = first
+        end = max(end, last)
+    if end:
+        yield start, end
+
+
 def _kind(char: str) -> str:
     return "a" if char.islower() else "A" if char.isupper() else "9" if char.isdigit() else "-"
 
@@ -71,7 +95,7 @@ def features_of(candidate: str, before: str, after: str, path: str, dictionary:
     lower, covered = candidate.lower(), 0
     for word in dictionary:
         covered += lower.count(word) * len(word)
-    shares = [steps.count((a, b)) / len(steps) for a in "aA9-" for b in "aA9-"]
+    shares = [steps.count((a, b)) / max(len(steps), 1) for a in "aA9-" for b in "aA9-"]
     words, paths = [0.0] * WORD_BUCKETS, [0.0] * PATH_BUCKETS
     for word in WORD.findall(before.lower())[-2:] + WORD.findall(after.lower())[:1]:
         words[zlib.crc32(word.encode()) % WORD_BUCKETS] += 1.0
@@ -168,24 +192,44 @@ def scan_secrets(
 def redact_secrets(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret of ``found`` replaced by ``mark`` in the document that holds it.
 
+    Long secrets with a digit and those with a known prefix are replaced wherever they
+    occur in the document, others only where they were found, as they may be plain words.
     All rows and columns stay; ``n_chars``, where there is one, follows the new text.
     """
+    place = F.struct("start", F.length("candidate").alias("length"), "candidate")
     by_document = cut_lineage(
-        found.where("is_secret").groupBy("doc_id").agg(F.collect_set("candidate").alias("secrets")), "secrets"
+        found.where("is_secret").groupBy("doc_id").agg(F.collect_set(place).alias("secrets")), "secrets"
+    )
+    last_first = F.reverse(F.array_sort("secrets"))
+    unmistakable = F.filter("secrets", lambda secret: _is_unmistakable(secret["candidate"]))
+    longest_first = F.reverse(F.array_sort(F.array_distinct(F.transform(unmistakable, _with_length))))
+    secrets = by_document.select(
+        F.col("doc_id").alias("found_in"), last_first.alias("found_places"), longest_first.alias("found_secrets")
     )
-    longest_first = F.reverse(F.array_sort(F.transform("secrets", _with_length)))
-    secrets = by_document.select(F.col("doc_id").alias("found_in"), longest_first.alias("found_secrets"))
     joined = docs.join(broadcast_if_small(secrets), docs["doc_id"].eqNullSafe(F.col("found_in")), "left")
+
+    def replace_at(text: Column, secret: Column) -> Column:
+        start, length = secret["start"], secret["length"]
+        rest = F.substring(text, start + length + 1, F.length(text))
+        # Rows that share a doc_id may have other texts.
+        same = F.substring(text, start + 1, length) == secret["candidate"]
+        return F.when(same, F.concat(F.substring(text, F.lit(1), start), F.lit(mark), rest)).otherwise(text)
+
+    in_place = F.aggregate("found_places", F.col("text").cast("string"), replace_at)
     clean = F.aggregate(
-        "found_secrets", F.col("text"), lambda text, secret: F.replace(text, secret["candidate"], F.lit(mark))
+        "found_secrets", in_place, lambda text, secret: F.replace(text, secret["candidate"], F.lit(mark))
     )
-    hit = F.col("found_secrets").isNotNull()
+    hit = F.col("found_places").isNotNull()
     changed = {"text": F.when(hit, clean).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(hit, F.length(clean)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return joined.withColumns(changed).select(docs.columns)
 
 
-def _with_length(candidate: Column) -> Column:
+def _is_unmistakable(candidate: Column) -> Column:
+    return candidate.rlike(SECRET_FORMAT) | (F.length(candidate) >= MIN_LENGTH) & candidate.rlike("[0-9]")
+
+
+def _with_length(secret: Column) -> Column:
     """Longer secrets are replaced first, as a shorter one may be part of them."""
-    return F.struct(F.length(candidate).alias("length"), candidate.alias("candidate"))
+    return F.struct(secret["length"].alias("length"), secret["candidate"].alias("candidate"))
