@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textspace.llm.components import connected_components
 from textspace.llm.decontaminate import drop_contaminated, find_contained_items
-from textspace.llm.secrets import redact_secrets, scan_secrets
+from textspace.llm.secrets import redact_secrets, scan_secrets, secret_probability
 from textspace.llm.simhash import drop_near_duplicates, fingerprint_classes, fingerprint_text, near_duplicates
 from textspace.llm.toxicity import ExampleIndex, drop_toxic, score_toxicity
 
@@ -186,3 +186,11 @@ def test_secrets_of_any_length_and_characters(spark):
     for i, text in texts.items():
         assert clean[i] == text.replace(values[i % 5], "[secret]")
     assert clean[70].endswith(" and the other")
+
+
+def test_copied_findings_leave_room_for_others(spark):
+    found = spark.createDataFrame([([float(x)],) for x in range(20)], "features array<double>")
+    labelled = found.withColumn("label", (F.col("features")[0] >= 10).cast("int"))
+    copied = labelled.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    judged = secret_probability(found, copied, max_labelled=20, trees=5, depth=3).collect()
+    assert all((row["probability"] >= 0.5) == (row["features"][0] >= 10) for row in judged)

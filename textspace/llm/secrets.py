@@ -133,9 +133,14 @@ def format_label(candidate: Column, before: Column) -> Column:
 
 
 def secret_probability(found: DataFrame, labelled: DataFrame, max_labelled: int, trees: int, depth: int) -> DataFrame:
-    """``found`` with ``probability``, from a random forest fitted on ``labelled (features, label)``."""
+    """``found`` with ``probability``, from a random forest fitted on ``labelled (features, label)``.
+
+    Equal findings count once, so that copies leave room for the others.
+    """
     sample = cut_lineage(
-        labelled.orderBy(F.xxhash64("features"), "label")
+        labelled.select("features", "label")
+        .distinct()
+        .orderBy(F.xxhash64("features"), "label")
         .limit(max_labelled)
         .select("features", F.col("label").cast("double")),
         "secret_labels",
@@ -165,7 +170,7 @@ def scan_secrets(
     ``labelled (doc_id, start, label)`` holds reviewed findings of these documents, 1
     for a secret and 0 for a false positive.  Without it, candidates whose format
     or name tells what they are serve as labels.  The forest is fitted on at most
-    ``max_labelled`` findings, those with the smallest hashes.  With labels of one kind
+    ``max_labelled`` different findings, those with the smallest hashes.  With labels of one kind
     only, every candidate gets that label; without any, every candidate counts as a secret.
 
     Returns ``doc_id, start`` (from 0, in characters), ``length, candidate, probability, is_secret``.
