@@ -194,3 +194,9 @@ def test_copied_findings_leave_room_for_others(spark):
     copied = labelled.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
     judged = secret_probability(found, copied, max_labelled=20, trees=5, depth=3).collect()
     assert all((row["probability"] >= 0.5) == (row["features"][0] >= 10) for row in judged)
+
+
+def test_documents_stay_without_a_toxic_vote(spark):
+    docs = table(spark, {i: words(i, 30) for i in range(20)})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")
+    assert drop_toxic(docs, labels).count() == drop_toxic(docs, labels.limit(0)).count() == 20

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textspace.session import cut_lineage
+from textspace.session import broadcast_if_small, cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = (4, 5, 6, 7)
@@ -237,8 +237,13 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, toxic_from: float = 0.3) -> DataFrame:
-    """``docs`` without the documents that score at least ``toxic_from``; rows without a doc_id stay."""
-    rejected = cut_lineage(
-        score_toxicity(docs, labelled).where(F.col("score") >= toxic_from).select("doc_id").distinct(), "toxic_documents"
-    )
+    """``docs`` without the documents that score at least ``toxic_from`` and have a toxic example among their neighbours.
+
+    A score without such a vote only tells how common toxic examples are, so these
+    documents stay, as do all without labels and rows without a doc_id.
+    """
+    toxic = broadcast_if_small(labelled.where("toxic = 1").select(F.col("doc_id").alias("voter")).distinct())
+    scored = score_toxicity(docs, labelled).where(F.col("score") >= toxic_from)
+    votes = scored.select("doc_id", F.explode("neighbour_ids").alias("voter"))
+    rejected = cut_lineage(votes.join(toxic, "voter", "left_semi").select("doc_id").distinct(), "toxic_documents")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
