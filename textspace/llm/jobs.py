@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textspace.llm.decontaminate import find_contained_items
 from textspace.llm.neighbours import nearest_vectors
 from textspace.llm.packing import pack_documents
+from textspace.llm.quality import score_quality
 from textspace.llm.secrets import scan_secrets
 from textspace.llm.simhash import near_duplicates
 from textspace.llm.token_files import read_documents, write_token_files
@@ -17,6 +18,7 @@ from textspace.llm.warc import capture_history, write_archives
 from textspace.session import read_table, work_dir
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +54,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    labelled = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    return score_quality(read_table(spark, folder, "documents"), labelled).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+        "difference",
+    )
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), default_tokenizer(), end_id=2, sequence_tokens=4096)
