@@ -15,24 +15,21 @@ from textspace.operators.search import (
     all_pairs_cosine,
     all_pairs_distance,
     nearest,
-    positive_cosine,
-    query_norms,
     ranked,
     sparse_dots,
-    top_positive,
 )
 from textspace.operators.sequence import consecutive, consecutive_cosine as cc, consecutive_distance, previous_cosine
-from textspace.operators.weighting import doc_count, query_weights
+from textspace.operators.weighting import doc_count
 from textspace.plans.common import (
     CorpusIndex,
     QuerySide,
-    corpus_index,
     english_stops,
     load_corpus_index,
     load_query_side,
     table,
 )
-from textspace.session import cut_lineage, work_dir, write_and_read
+from textspace.plans.search_index import search_index, write_search_index
+from textspace.session import work_dir, write_and_read
 from textspace.sources.corpus import clean_queries, corpus_texts, doc_ordinals, latest_versions
 
 # Number of results of the fixed-size rankings.
@@ -61,27 +58,28 @@ def query_euclidean(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_relevant(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten documents of highest positive cosine per query: ``(query_id, rank, doc_id, score)``."""
-    idx, qs, dots = _inputs(spark, folder)
-    scores = positive_cosine(dots, qs.norms, idx.norms)
-    return top_positive(scores, TOP_RELEVANT).select("query_id", "rank", "doc_id", "score")
+def top_relevant(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
+    """The ten documents of highest positive cosine per query: ``(query_id, rank, doc_id, score)``.
 
+    With ``index_dir``, a folder that ``write_search_index`` wrote, the corpus is not read.
+    """
+    queries = clean_queries(table(spark, folder, "search_queries"))
+    return search_index(spark, folder, index_dir).search(queries, english_stops(spark, folder), TOP_RELEVANT)
 
-def search_hits(idx: CorpusIndex, qs: QuerySide, dots: DataFrame) -> DataFrame:
-    """``(query_id, doc_id, score, rank)``: positive scores up to each query's own top_k."""
-    scores = positive_cosine(dots, qs.norms, idx.norms)
-    max_k = qs.queries.agg(F.max("top_k")).collect()[0][0] or 0
-    hits = top_positive(scores, int(max_k)).join(qs.queries.select("query_id", "top_k"), "query_id")
-    return hits.where(F.col("rank") <= F.col("top_k")).select("query_id", "doc_id", "score", "rank")
 
+def search_top_documents(
+    spark: SparkSession, folder: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Hits of every submitted query up to its top_k (10 when unset); writes the hit table.
 
-def search_top_documents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Hits of every submitted query up to its top_k (10 when unset); writes the hit table."""
-    hits = search_hits(*_inputs(spark, folder))
+    With ``index_dir``, a folder that ``write_search_index`` wrote, the corpus is not read.
+    """
+    queries = clean_queries(table(spark, folder, "search_queries"))
+    max_k = queries.agg(F.max("top_k")).collect()[0][0] or 0
+    hits = search_index(spark, folder, index_dir).search(queries, english_stops(spark, folder), int(max_k))
+    wanted = hits.join(queries.select("query_id", "top_k"), "query_id").where(F.col("rank") <= F.col("top_k"))
     out = out_dir or work_dir(spark, "search_top_documents")
-    hits.write.parquet(f"{out}/hits")
-    return spark.read.parquet(f"{out}/hits")
+    return write_and_read(wanted.select("query_id", "doc_id", "score", "rank"), f"{out}/hits")
 
 
 def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,18 +132,11 @@ def match_new_files(
     out = out_dir or work_dir(spark, "match_new_files")
     files, stops = table(spark, folder, "corpus_files"), english_stops(spark, folder)
     earlier = files.where(F.col("ingested_at") < F.lit(since).cast("timestamp"))
-    idx = corpus_index(earlier, stops, out_dir=out)
-    idx.idf.write.parquet(f"{out}/idf")
-
-    new = corpus_texts(files.join(earlier.select("doc_id").distinct(), "doc_id", "left_anti")).select(
-        F.col("doc_id").alias("query_id"), "text"
-    )
-    weights = cut_lineage(
-        query_weights(analyze(new, stops, "en", id_col="query_id"), spark.read.parquet(f"{out}/idf")), "new_weights"
-    )
-    scores = positive_cosine(sparse_dots(weights, idx.index), query_norms(new, weights), idx.norms)
+    index = write_search_index(earlier, stops, f"{out}/index")
+    new = corpus_texts(files.join(earlier.select("doc_id").distinct(), "doc_id", "left_anti"))
+    found = index.search(new.withColumnRenamed("doc_id", "query_id"), stops, TOP_RELEVANT)
     labels = latest_versions(earlier.select("doc_id", "label", "modified_at")).select("doc_id", "label")
-    hits = top_positive(scores, TOP_RELEVANT).join(labels, "doc_id").select(
+    hits = found.join(labels, "doc_id").select(
         F.col("query_id").alias("doc_id"), "rank", F.col("doc_id").alias("similar_doc_id"), "score", "label"
     )
     return write_and_read(hits, f"{out}/matches")
@@ -208,7 +199,6 @@ __all__ = [
     "query_euclidean",
     "query_term_coverage",
     "ranked",
-    "search_hits",
     "search_top_documents",
     "top_relevant",
 ]
