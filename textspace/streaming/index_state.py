@@ -1,19 +1,20 @@
-"""A TF-IDF index that is updated in place by merging batches of files.
-
-The store lives under one root folder (shared storage on a cluster):
-
-* ``counts/segment=<s>``: term counts ``(doc_id, term, n, tf)`` of the documents
-  that one merge attempt added or replaced.  Segments are only ever appended.
-* ``v<v>/<attempt>/docs``: ``(doc_id, modified_at, segment)``, the indexed
-  version of every document and the segment holding its counts.
-* ``v<v>/<attempt>/df``: ``(term, df)`` of the indexed documents.
-* ``_commits/v=<v>/a=<attempt>``: written last; an attempt without it is ignored.
-
-A merge analyses only the batch and rewrites the per-document and per-term
-tables; the counts of unchanged documents are never rewritten.  Document
-frequencies are updated with +1/-1 deltas from the added and replaced
-documents.  Every attempt writes new folders, so merging version ``v`` again
-after a failure deletes nothing; a committed version is not merged twice.
+"""A TF-IDF index that is kept current by merging batches of files.
+
+The store lives under one root folder (shared storage on a cluster).  Each merge appends one
+segment and publishes the index:
+
+* ``segments/<segment>/docs``: ``(doc_id, modified_at)`` of the documents the merge added or replaced.
+* ``segments/<segment>/counts``: their term counts ``(doc_id, term, n, tf)``.
+* ``segments/<segment>/df``: ``(term, d)``, by how much the merge changed document frequencies.
+* ``index/<segment>``: the whole index ``(doc_id, term, n, tf, df, idf, weight)`` after the merge.
+* ``_commits/v=<v>/a=<attempt>``: the live segments ``(place, segment, level)`` and the name of the
+  published index; written last, and an attempt without it is ignored.
+
+Counts and document versions are never rewritten by a merge.  When ``FAN_IN`` segments of one
+level have gathered, they are compacted into one of the next level, so their number grows
+with the logarithm of the merges and each row is copied once a level.  Every attempt
+writes new folders, so merging version ``v`` again after a failure deletes nothing; a committed version
+is not merged twice.  Published indexes of earlier versions stay readable.
 """
 
 from __future__ import annotations
@@ -24,22 +25,21 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textspace.operators.analysis import analyze
 from textspace.operators.weighting import idf_from_df, log_tf, raw_tf, tfidf
+from textspace.session import write_and_read
 from textspace.sources.corpus import latest_versions
 
 log = logging.getLogger("textspace")
 
-DOCS_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_id", T.LongType()),
-        T.StructField("modified_at", T.TimestampType()),
-        T.StructField("segment", T.LongType()),
-    ]
-)
-DF_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructField("df", T.LongType())])
+FAN_IN = 8
+TABLES = {
+    "docs": "doc_id bigint, modified_at timestamp",
+    "counts": "doc_id bigint, term string, n bigint, tf double",
+    "df": "term string, d bigint",
+}
+INDEX = ["doc_id", "term", "n", "tf", "df", "idf", "weight"]
 
 
 class IndexStore:
@@ -53,56 +53,57 @@ class IndexStore:
 
     # -- versions -------------------------------------------------------------------
 
-    def _attempts(self) -> dict[int, str]:
-        """Committed versions and the attempt holding each (a short table: one row per merge).
-
-        A version retried after a failure may have a second committed attempt;
-        the smallest attempt id is the one read.
-        """
+    def _commits(self) -> DataFrame | None:
+        """The rows of all commits, or None before the first."""
         try:
-            rows = (
-                self.spark.read.parquet(f"{self.root}/_commits")
-                .groupBy("v")
-                .agg(F.min("a").alias("a"))
-                .collect()
-            )
+            return self.spark.read.parquet(f"{self.root}/_commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return {}
-        return {int(r["v"]): r["a"] for r in rows}
+            return None
 
     def committed(self) -> list[int]:
         """Committed version numbers, ascending."""
-        return sorted(self._attempts())
+        commits = self._commits()
+        return [] if commits is None else sorted(int(row["v"]) for row in commits.select("v").distinct().collect())
 
     def current(self) -> int:
-        versions = self.committed()
-        return versions[-1] if versions else 0
-
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/v{version}/{self._attempts()[version]}"
-
-    def _docs(self, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], DOCS_SCHEMA)
-        return self.spark.read.parquet(f"{self._folder(version)}/docs")
-
-    def _df(self, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], DF_SCHEMA)
-        return self.spark.read.parquet(f"{self._folder(version)}/df")
-
-    def _counts(self, docs: DataFrame) -> DataFrame:
-        """Counts of the documents in ``docs``, read from the segments they name."""
-        segments = [int(r["segment"]) for r in docs.select("segment").distinct().collect()]
-        if not segments:
-            return self.spark.createDataFrame(
-                [], "doc_id bigint, term string, n bigint, tf double, segment bigint"
-            )
-        paths = [f"{self.root}/counts/segment={s}" for s in segments]
-        counts = self.spark.read.option("basePath", f"{self.root}/counts").parquet(*paths)
-        return counts.join(docs.select("doc_id", "segment"), ["doc_id", "segment"], "left_semi")
+        """The newest committed version, 0 before the first merge."""
+        commits = self._commits()
+        return 0 if commits is None else int(commits.agg(F.max("v")).first()[0] or 0)
+
+    def _manifest(self, version: int) -> list:
+        """The live segments of a committed version, oldest first: ``(segment, level, published)``.
+
+        A version retried after a failure may have a second committed attempt; the
+        smallest attempt id is the one read.
+        """
+        rows = self._commits().where(F.col("v") == version)
+        return rows.join(rows.agg(F.min("a").alias("a")), "a", "left_semi").orderBy("place").collect()
+
+    def segments(self, version: int) -> list[tuple[str, int]]:
+        """Live segments of a version and their levels, oldest first."""
+        return [(row["segment"], row["level"]) for row in self._manifest(version)] if version else []
+
+    def _read(self, name: str, segments: list[tuple[str, int]]) -> DataFrame:
+        """A table of the given segments, with ``place``, the segment's position in age."""
+        parts = [
+            self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/segments/{segment}/{name}").withColumn("place", F.lit(i))
+            for i, (segment, _) in enumerate(segments)
+        ]
+        found = self.spark.createDataFrame([], TABLES[name] + ", place int")
+        for part in parts:
+            found = found.unionByName(part)
+        return found
+
+    def _live(self, segments: list[tuple[str, int]]) -> DataFrame:
+        """``(doc_id, modified_at, place)``: the newest version of each document and the segment that holds it."""
+        newest = F.max(F.struct("place", "modified_at")).alias("newest")
+        return self._read("docs", segments).groupBy("doc_id").agg(newest).select("doc_id", "newest.*")
+
+    def _live_counts(self, segments: list[tuple[str, int]], docs: DataFrame | None = None) -> DataFrame:
+        live = self._live(segments) if docs is None else docs
+        return self._read("counts", segments).join(live, ["doc_id", "place"], "left_semi").drop("place")
 
     # -- merge ----------------------------------------------------------------------
 
@@ -118,60 +119,63 @@ class IndexStore:
         if version in committed:
             log.info("index version %d already committed; batch skipped", version)
             return version
-        base = max([v for v in committed if v < version], default=0)
-        # Every attempt writes new folders, so a retry never deletes earlier output.
-        attempt = "a" + uuid.uuid4().hex
-        segment = uuid.uuid4().int >> 66
-        folder = f"{self.root}/v{version}/{attempt}"
-        docs = self._docs(base)
+        segments = self.segments(max([v for v in committed if v < version], default=0))
+        segment = uuid.uuid4().hex
+        self._append(batch, segments, segment)
+        segments = self._compact([*segments, (segment, 0)])
+        self._publish(segments, segment)
+        manifest = [(i, name, level, segment) for i, (name, level) in enumerate(segments)]
+        schema = "place int, segment string, level int, published string"
+        self.spark.createDataFrame(manifest, schema).write.parquet(f"{self.root}/_commits/v={version}/a=a{segment}")
+        return version
+
+    def _append(self, batch: DataFrame, segments: list[tuple[str, int]], segment: str) -> None:
+        """Write the documents of ``batch`` that are new or newer than the indexed ones as a segment."""
+        folder = f"{self.root}/segments/{segment}"
         latest = latest_versions(batch.select("doc_id", "text", "modified_at"))
-        changed = (
-            latest.alias("b")
-            .join(docs.alias("d"), "doc_id", "left")
-            .where(F.col("d.modified_at").isNull() | (F.col("b.modified_at") > F.col("d.modified_at")))
-            .select("doc_id", F.col("b.modified_at").alias("modified_at"), F.coalesce(F.col("b.text"), F.lit("")).alias("text"))
+        known = self._live(segments).select("doc_id", F.col("modified_at").alias("known_at"), "place")
+        changed = write_and_read(
+            latest.join(known, "doc_id", "left")
+            .where(F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at")))
+            .select("doc_id", "modified_at", F.coalesce("text", F.lit("")).alias("text"), "place"),
+            f"{folder}/changed",
         )
-        changed.write.parquet(f"{folder}/changed")
-        changed = self.spark.read.parquet(f"{folder}/changed")
-
+        changed.select("doc_id", "modified_at").write.parquet(f"{folder}/docs")
         terms = analyze(changed.select("doc_id", "text"), self.stop_words, self.stop_lang)
-        new_counts = raw_tf(terms).withColumn("tf", log_tf(F.col("n")))
-        new_counts.write.parquet(f"{self.root}/counts/segment={segment}")
-        new_counts = self.spark.read.parquet(f"{self.root}/counts/segment={segment}")
-
-        replaced = docs.join(changed.select("doc_id"), "doc_id", "left_semi")
-        old_counts = self._counts(replaced)
-        delta = (
-            new_counts.select("term", F.lit(1).alias("d"))
-            .unionByName(old_counts.select("term", F.lit(-1).alias("d")))
-            .groupBy("term")
-            .agg(F.sum("d").alias("d"))
-        )
-        df = (
-            self._df(base)
-            .join(delta, "term", "full_outer")
-            .select("term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("df"))
-            .where(F.col("df") > 0)
-        )
-        df.write.parquet(f"{folder}/df")
-        new_docs = docs.join(changed.select("doc_id"), "doc_id", "left_anti").unionByName(
-            changed.select("doc_id", "modified_at", F.lit(segment).cast("long").alias("segment"))
-        )
-        new_docs.write.parquet(f"{folder}/docs")
-        self.spark.createDataFrame([(True,)], "done boolean").write.parquet(
-            f"{self.root}/_commits/v={version}/a={attempt}"
-        )
-        return version
+        counts = write_and_read(raw_tf(terms).withColumn("tf", log_tf(F.col("n"))), f"{folder}/counts")
+        replaced = self._live_counts(segments, changed.where("place is not null").select("doc_id", "place"))
+        changes = counts.select("term", F.lit(1).alias("d")).unionByName(replaced.select("term", F.lit(-1).alias("d")))
+        changes.groupBy("term").agg(F.sum("d").alias("d")).where("d <> 0").write.parquet(f"{folder}/df")
+
+    def _compact(self, segments: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        """Replace the newest ``FAN_IN`` segments by one of the next level while they share a level."""
+        while len(segments) >= FAN_IN and len({level for _, level in segments[-FAN_IN:]}) == 1:
+            old, level = segments[-FAN_IN:], segments[-1][1] + 1
+            name = uuid.uuid4().hex
+            folder = f"{self.root}/segments/{name}"
+            self._live(old).select("doc_id", "modified_at").write.parquet(f"{folder}/docs")
+            self._live_counts(old).write.parquet(f"{folder}/counts")
+            self._read("df", old).groupBy("term").agg(F.sum("d").alias("d")).where("d <> 0").write.parquet(f"{folder}/df")
+            segments = [*segments[:-FAN_IN], (name, level)]
+        return segments
+
+    def _publish(self, segments: list[tuple[str, int]], name: str) -> None:
+        """Write the whole index with the idf and weights of all indexed documents."""
+        n_docs = self._live(segments).agg(F.count("*")).scalar()
+        df = self._read("df", segments).groupBy("term").agg(F.sum("d").alias("df")).where("df > 0")
+        index = tfidf(self._live_counts(segments), idf_from_df(df, n_docs)).select(INDEX)
+        index.write.parquet(f"{self.root}/index/{name}")
 
     # -- reading --------------------------------------------------------------------
 
-    def idf(self, version: int | None = None) -> DataFrame:
+    def index(self, version: int | None = None) -> DataFrame:
+        """``(doc_id, term, n, tf, df, idf, weight)``: the index as the merge of a version published it."""
         v = self.current() if version is None else version
-        n_docs = self._docs(v).agg(F.count("*")).scalar()
-        return idf_from_df(self._df(v), n_docs)
+        if v == 0:
+            return self.spark.createDataFrame([], TABLES["counts"] + ", df bigint, idf double, weight double").select(INDEX)
+        return self.spark.read.parquet(f"{self.root}/index/{self._manifest(v)[0]['published']}")
 
-    def index(self, version: int | None = None) -> DataFrame:
-        """``(doc_id, term, n, tf, df, idf, weight)`` of the committed version."""
+    def documents(self, version: int | None = None) -> DataFrame:
+        """``(doc_id, modified_at)``: the indexed version of every document."""
         v = self.current() if version is None else version
-        counts = self._counts(self._docs(v)).select("doc_id", "term", "n", "tf")
-        return tfidf(counts, self.idf(v)).select("doc_id", "term", "n", "tf", "df", "idf", "weight")
+        return self._live(self.segments(v)).select("doc_id", "modified_at")
