@@ -89,18 +89,16 @@ def distance(a: dict[str, float], b: dict[str, float]) -> float:
 
 
 _RAW_WORD = r"\w+(?:(?:['-]|(?<=\d)\.(?=\d))\w+)*"
-_RAW_WORD_NO_DECIMALS = r"\w+(?:['-]\w+)*"
 _CLITIC = ("n't", "'s", "'ve", "'ll")
 
 
-def raw_tokens(text: str | None, decimal_points: bool = True) -> list[str]:
-    """Words (with inner apostrophes, hyphens and, optionally, decimal points), clitics
+def raw_tokens(text: str | None) -> list[str]:
+    """Words (with inner apostrophes, hyphens and decimal points), clitics
     split off their word, and every other non-whitespace character alone."""
     import re
 
-    word = _RAW_WORD if decimal_points else _RAW_WORD_NO_DECIMALS
     out: list[str] = []
-    for tok in re.findall(f"{word}|\\S", text or ""):
+    for tok in re.findall(f"{_RAW_WORD}|\\S", text or ""):
         for c in _CLITIC:
             if tok.endswith(c) and len(tok) > len(c):
                 out += [tok[: -len(c)], c]

@@ -37,12 +37,11 @@ def test_tokenize_raw(spark, tables):
 
 def test_word_frequencies_and_totals(spark, tables):
     texts = _latest_texts(tables)
-    want = Counter(t for text in texts.values() for t in brute.raw_tokens(text, decimal_points=False))
+    want = Counter(t for text in texts.values() for t in brute.raw_tokens(text))
     got = {r["term"]: r["n"] for r in corpus_jobs.word_frequency_report(spark, tables).collect()}
     assert got == dict(want)
     totals = corpus_jobs.corpus_totals(spark, tables).first()
-    raw = Counter(t for text in texts.values() for t in brute.raw_tokens(text))
-    assert (totals["documents"], totals["tokens"], totals["terms"]) == (len(texts), sum(raw.values()), len(raw))
+    assert (totals["documents"], totals["tokens"], totals["terms"]) == (len(texts), sum(want.values()), len(want))
 
 
 def test_word_of_very_many_parts(spark):

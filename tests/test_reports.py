@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from textspace.operators.reports import term_document_blocks
+from textspace.operators.reports import document_names, term_document_blocks
 from textspace.plans import index_jobs, report_jobs
 
 
@@ -45,6 +45,12 @@ def test_matrix_of_many_files(spark):
     assert rows[12]["documents"] == {f"file{i}": float(i) for i in range(12_000, n)}
 
 
+def test_names_that_look_like_numbered_ones_stay_unique(spark):
+    docs = spark.createDataFrame([(5, "/a/x.txt"), (7, "/b/x.txt"), (9, "/a/x#5.txt"), (8, "/a/y.txt")], "doc_id long, path string")
+    names = dict(map(tuple, document_names(docs).collect()))
+    assert names == {5: "x#5", 7: "x#7", 9: "x#5#9", 8: "y"}
+
+
 def test_export_sections_count_the_index(spark, tables, index_and_names):
     idx, _ = index_and_names
     got = {r["section"]: r["rows"] for r in report_jobs.tfidf_report_export(spark, tables).collect()}

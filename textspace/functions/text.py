@@ -68,10 +68,9 @@ def whitespace_body() -> str:
 
 
 @lru_cache(maxsize=None)
-def raw_token_pattern(decimal_points: bool = True) -> str:
-    """One raw token: a word with inner apostrophes or hyphens (and, with
-    ``decimal_points``, a point between digits, so ``3.14`` stays whole), or any
-    other single non-whitespace character.
+def raw_token_pattern() -> str:
+    """One raw token: a word with inner apostrophes, hyphens or a point between
+    digits (so ``3.14`` stays whole), or any other single non-whitespace character.
 
     Word characters are Unicode letters, numbers and the underscore, written as
     Java's Unicode property classes: a class listing every alphanumeric range
@@ -79,7 +78,7 @@ def raw_token_pattern(decimal_points: bool = True) -> str:
     """
     w = r"[\p{L}\p{N}_]"
     d = r"\p{Nd}"
-    joiner = f"['-]|(?<={d})\\.(?={d})" if decimal_points else "['-]"
+    joiner = f"['-]|(?<={d})\\.(?={d})"
     # The possessive repeat needs no stack, however many parts a word has.
     word = f"{w}+(?:(?:{joiner}){w}+)*+"
     return f"{word}|[^{whitespace_body()}]"
@@ -145,11 +144,9 @@ def clean_tokens(text: Column) -> Column:
     return split_clean_tokens(clean_text(F.coalesce(text, F.lit(""))))
 
 
-def raw_tokens(text: Column, decimal_points: bool = True) -> Column:
+def raw_tokens(text: Column) -> Column:
     """Raw tokens of uncleaned text: words, numbers, clitics and single symbols."""
-    runs = F.regexp_extract_all(
-        F.coalesce(text, F.lit("")), F.lit(raw_token_pattern(decimal_points)), 0
-    )
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(raw_token_pattern()), 0)
 
     def split_clitic(t: Column) -> Column:
         parts = F.array(t)

@@ -12,14 +12,14 @@ BLOCK_DOCUMENTS = 1_000
 def document_names(docs: DataFrame) -> DataFrame:
     """``(doc_id, doc_name)``: file name without folder and extension.
 
-    Names used by several files get ``#<doc_id>`` appended so columns stay unique.
+    Names used by several files, and those that already end like one, get ``#<doc_id>`` appended, so all are unique.
     """
     stem = F.regexp_extract(F.col("path"), r"([^/]*?)(\.[^./]*)?$", 1)
     named = docs.select("doc_id", stem.alias("stem"))
     dup = named.groupBy("stem").agg(F.count("*").alias("k"))
     return named.join(dup, "stem").select(
         "doc_id",
-        F.when(F.col("k") > 1, F.concat("stem", F.lit("#"), F.col("doc_id").cast("string")))
+        F.when((F.col("k") > 1) | F.col("stem").rlike("#[0-9]+$"), F.concat("stem", F.lit("#"), F.col("doc_id").cast("string")))
         .otherwise(F.col("stem"))
         .alias("doc_name"),
     )

@@ -14,6 +14,7 @@ from textspace.operators.approx import approx_top
 from textspace.operators.search import (
     all_pairs_cosine,
     all_pairs_distance,
+    close_dots,
     nearest,
     ranked,
     sparse_dots,
@@ -84,7 +85,9 @@ def search_top_documents(
 
 def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The seven nearest documents per query with their labels: ``(query_id, rank, doc_id, distance, label)``."""
-    idx, qs, dots = _inputs(spark, folder)
+    idx = load_corpus_index(spark, folder)
+    qs = load_query_side(spark, folder, idx)
+    dots = close_dots(qs.weights, qs.norms, idx.index, idx.norms, NEAREST)
     labels = latest_versions(table(spark, folder, "corpus_files").select("doc_id", "label", "modified_at"))
     return nearest(qs.norms, idx.norms, dots, NEAREST).join(labels.select("doc_id", "label"), "doc_id").select(
         "query_id", "rank", "doc_id", "distance", "label"
@@ -177,12 +180,11 @@ def previous_doc_cosine(spark: SparkSession, folder: str) -> DataFrame:
     return previous_cosine(ords, idx.index, idx.norms, doc_count(idx.texts))
 
 
-def labelled_nearest(idx: CorpusIndex, qs: QuerySide, dots: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+def labelled_nearest(idx: CorpusIndex, qs: QuerySide, labels: DataFrame, k: int) -> DataFrame:
     """k nearest documents with a non-null label: ``(query_id, rank, doc_id, distance, label)``."""
     lab = labels.where(F.col("label").isNotNull()).select("doc_id", "label")
     norms = idx.norms.join(lab.select("doc_id"), "doc_id", "left_semi")
-    d = dots.join(lab.select("doc_id"), "doc_id", "left_semi")
-    return nearest(qs.norms, norms, d, k).join(lab, "doc_id")
+    return nearest(qs.norms, norms, close_dots(qs.weights, qs.norms, idx.index, norms, k), k).join(lab, "doc_id")
 
 
 __all__ = [
