@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_KNOWN_WORDS = 800_000
+MAX_KNOWN_WORDS = 1_200_000
 WORDS_AT_ONCE = 100
 CHARS_AT_ONCE = 1_000_000
-CLOSING_MARKS = frozenset(".,;:!?")
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
@@ -21,9 +22,9 @@ def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, so that words are independent of each other.
 
-    The ids of a text are then those of its words in order.  Each distinct word is
-    encoded once and remembered as little-endian 32-bit ids; ``MAX_KNOWN_WORDS`` bounds the memory
-    for it, and words beyond it are encoded anew with each batch.
+    The ids of a text are then those of its words in order.  Words are remembered as little-endian
+    32-bit ids in two generations: when the younger one is full it becomes the older, and the
+    words that are used again move back.  So frequent words stay, and ``MAX_KNOWN_WORDS`` bounds the memory.
     """
 
     _opened: dict[str, WordEncoder] = {}
@@ -31,13 +32,14 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        if self._ids("a b") != self._ids("a") + self._ids("b") or self._ids(" "):
-            raise ValueError(f"{path} does not encode words independently of white space")
+        if self._ids("a b&&") != self._ids("a") + self._ids("b") + self._ids("&&") or self._ids(" "):
+            raise ValueError(f"{path} does not encode words and marks independently of each other")
+        self.ignores_case = self._ids("Words") == self._ids("words")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {mark: self._word(mark) for mark in CLOSING_MARKS}
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def open(cls, path: str) -> WordEncoder:
@@ -49,32 +51,47 @@ class WordEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words.
+    def _word(self, word: str) -> bytes:
+        return np.array(self._ids(word), "<u4").tobytes()
 
-        A mark after letters is a token of its own, so such words share the ids of
-        their letters.  Words of letters only are encoded many at a time: each ends
-        with the one token that closes a word.
-        """
-        stems = {word: word[:-1] for word in words if word[-1] in CLOSING_MARKS and word[:-1].isalpha()}
-        letters = list({*stems.values(), *filter(str.isalpha, words)}.difference(self.known))
-        found: dict[str, bytes] = {}
-        for at in range(0, len(letters), WORDS_AT_ONCE):
-            group = letters[at : at + WORDS_AT_ONCE]
+    def _letters(self, word: str) -> str:
+        """``word`` without the marks after it if it else has letters only, also in lower case, or nothing."""
+        stem = word.rstrip(string.punctuation)
+        if stem.isascii():
+            return (stem.lower() if self.ignores_case else stem) if stem.isalpha() else ""
+        return stem if stem.isalpha() and stem.lower().isalpha() else ""
+
+    def _encode_letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words of letters only, encoded many at a time: each ends with the one token that closes a word."""
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            group = words[at : at + WORDS_AT_ONCE]
             ids = np.array(self._ids(" ".join(group)), "<u4")
             ends = (4 * np.flatnonzero(self.closes_word[ids]) + 4).tolist()
             if len(ends) == len(group):
                 data = ids.tobytes()
-                found.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends))))
-            else:  # some letters change into a letter and a mark in lower case
-                found.update((word, self._word(word)) for word in group)
-        for word, stem in stems.items():
-            found[word] = (found.get(stem) or self.known[stem]) + self.marks[word[-1]]
-        found.update((word, self._word(word)) for word in words if word not in found)
-        return found
+                yield from zip(group, map(data.__getitem__, map(slice, [0, *ends], ends)))
+            else:  # some letters change into a letter and a mark
+                yield from ((word, self._word(word)) for word in group)
 
-    def _word(self, word: str) -> bytes:
-        return np.array(self._ids(word), "<u4").tobytes()
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words that are not in the younger generation.
+
+        Marks after letters are tokens of their own, so such words share the ids of their letters.
+        """
+        known, older = self.known, self.older
+        again = older.keys() & words
+        known.update(zip(again, map(older.__getitem__, again)))
+        stems = {word: self._letters(word) for word in words - again}
+        known.update(self._encode_letters(list(set(stems.values()).difference(known))))
+        marks: dict[str, bytes] = {"": b""}
+        for word, stem in stems.items():
+            if not stem:
+                known[word] = self._word(word)
+            elif word not in known:
+                after = word[len(stem) :]
+                if after not in marks:
+                    marks[after] = self._word(after)
+                known[word] = known[stem] + marks[after]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers; a null text has none.
@@ -91,23 +108,10 @@ class WordEncoder:
 
     def _encode_texts(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        known = self.known
-        missing = set().union(*split).difference(known)
+        words = set().union(*split)
+        missing = words.difference(self.known)
         if missing:
-            new = self._encode_words(list(missing))
-            if len(known) + len(new) <= MAX_KNOWN_WORDS:
-                known.update(new)
-            else:
-                known = _Both(new, known)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-class _Both(dict):
-    """New words, falling back to the known ones."""
-
-    def __init__(self, new: dict[str, bytes], known: dict[str, bytes]):
-        super().__init__(new)
-        self.rest = known
-
-    def __missing__(self, word: str) -> bytes:
-        return self.rest[word]
+            if len(self.known) + len(missing) > MAX_KNOWN_WORDS // 2:
+                self.older, self.known, missing = self.known, {"": b""}, words.difference({""})
+            self._learn(missing)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
