@@ -8,19 +8,21 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from textspace.llm.neighbours import nearest_vectors
 from textspace.llm.packing import best_pattern, generate_patterns, pack_documents
 from textspace.llm.token_files import WaveletMatrix, find_token, read_documents, write_token_files
 from textspace.llm.token_trees import SegmentTree, apply_edits, build_token_trees, cut_leaves, edit_token_trees
+from textspace.llm import tokens
 from textspace.llm.tokens import WordEncoder, default_tokenizer
 from textspace.llm.url_filter import judge_urls
 from textspace.llm.warc import capture_history, merge_runs, write_archives
 
 ODD_TEXTS = [
     "It's a  test.\tDon't, stop|here || <|endoftext|>x ÉCOLE é ̈a İx ΑΣ word. x.. 中文。 42nd", "", " \n ", None,
-    "x" * 5000, "one two " * 3000,
+    "x" * 5000, "one two " * 3000, "ENERJİ. ENERJİ İ.. İx! don't'. l'eau&&& 3.14% ǅ, ΑΣ. the THE The",
 ]
 
 
@@ -49,6 +51,15 @@ def test_words_encode_like_whole_texts(plain):
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(ODD_TEXTS)] == [plain(t) for t in ODD_TEXTS]
 
 
+def test_words_are_encoded_alike_after_they_were_forgotten(plain, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 40)
+    rng, encoder = random.Random(9), WordEncoder(default_tokenizer())
+    for _ in range(400):
+        text = "".join(rng.choices(["a", "B", "cd", "É", "İ", "'s", "'", ".", "%", "&&", "7", " ", " ", "\t", "Σ"], k=rng.randrange(60)))
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain(text)
+    assert len(encoder.known) + len(encoder.older) <= 100
+
+
 def test_edits_equal_a_new_count(plain):
     rng, encoder = random.Random(8), WordEncoder.open(default_tokenizer())
     for _ in range(300):
@@ -128,6 +139,13 @@ def test_packing(spark, docs, plain):
     assert pack_documents(docs.limit(0), default_tokenizer()).count() == 0
 
 
+def test_very_short_texts_fill_their_sequences(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('a ', int(id % 4)) as text").repartition(2)
+    rows = pack_documents(docs, default_tokenizer()).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert all(row["n"] == row["end"] <= 4096 for row in rows)
+    assert len(rows) == -(-sum(row["n"] for row in rows) // 4096)
+
+
 def test_merge_of_runs():
     rng = random.Random(1)
     for k in range(80):

@@ -17,6 +17,8 @@ from textspace.llm.tokens import WordEncoder
 from textspace.session import broadcast_if_small, cut_lineage
 
 STEP_TOKENS = 16  # piece lengths are rounded up to this for the choice of patterns
+SHORT_TOKENS = 64  # pieces up to this length are bundled, so that rounding costs little
+BUNDLE_TOKENS = 1_024  # length of a bundle, at most
 LP_GAP = 2e-3  # the column generation stops this near to the bound
 
 
@@ -105,13 +107,23 @@ def generate_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> P
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int) -> DataFrame:
     """The pieces of every document: whole sequences first, then the rest.
 
-    ``part, size, place`` number the pieces of each size within the task that cut them.
+    ``part, size, place`` number the pieces of each size within the task that cut them.  Short
+    pieces are gathered into bundles that are placed like one piece; ``slot`` numbers those of a bundle.
     """
+    bundle_tokens = min(BUNDLE_TOKENS, sequence_tokens)
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder.open(tokenizer), TaskContext.get().partitionId()
         places = np.zeros(sequence_tokens // STEP_TOKENS + 2, int)
         end = end_id.to_bytes(4, "little")
+        bundle: list[tuple] = []
+        bundled = 0
+
+        def placed(item: list[tuple], length: int) -> Iterator[tuple]:
+            size = -(-length // STEP_TOKENS)
+            yield from ((*piece, part, size, int(places[size]), slot) for slot, piece in enumerate(item))
+            places[size] += 1
+
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
@@ -119,17 +131,29 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: in
                 for start in range(0, len(ids), 4 * sequence_tokens):
                     piece = ids[start : start + 4 * sequence_tokens]
                     length = len(piece) // 4
-                    size = -(-length // STEP_TOKENS)
-                    rows.append((doc_id, start // 4, length, zlib.crc32(piece), len(ids) // 4, part, size, int(places[size])))
-                    places[size] += 1
-            columns = zip(*rows) if rows else [[]] * 8
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECE_COLUMNS)
+                    row = (doc_id, start // 4, length, zlib.crc32(piece), len(ids) // 4)
+                    if length > SHORT_TOKENS:
+                        rows += placed([row], length)
+                        continue
+                    if bundled + length > bundle_tokens:
+                        rows += placed(bundle, bundled)
+                        bundle, bundled = [], 0
+                    bundle.append(row)
+                    bundled += length
+            yield _piece_batch(rows)
+        if bundle:
+            yield _piece_batch(list(placed(bundle, bundled)))
 
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return narrow.mapInArrow(pieces_of, ", ".join(f"{c} long" for c in PIECE_COLUMNS))
 
 
-PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "size", "place"]
+PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "size", "place", "slot"]
+
+
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(PIECE_COLUMNS)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECE_COLUMNS)
 
 
 def place_pieces(pieces: DataFrame, patterns: Patterns) -> DataFrame:
@@ -172,7 +196,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence_to
     if sequence_tokens % STEP_TOKENS:
         raise ValueError(f"sequence_tokens must be a multiple of {STEP_TOKENS}")
     pieces = cut_lineage(cut_pieces(docs, tokenizer, end_id, sequence_tokens), "pieces")
-    cut = cut_lineage(pieces.groupBy("size", "part").agg(F.count("*").alias("n")), "piece_counts")
+    cut = cut_lineage(pieces.where("slot = 0").groupBy("size", "part").agg(F.count("*").alias("n")), "piece_counts")
     histogram = sorted(tuple(row) for row in cut.groupBy("size").agg(F.sum("n")).collect())
     sizes, demand = (np.array([row[i] for row in histogram], int) for i in (0, 1))
     patterns = generate_patterns(sizes, demand, sequence_tokens // STEP_TOKENS)
@@ -181,7 +205,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence_to
     before = cut.select("size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(broadcast_if_small(before), ["size", "part"]).withColumn("rank", F.col("before") + F.col("place"))
     placed = place_pieces(ranked.drop("before", "part", "place"), patterns)
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "slot")
     ahead = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, -1))
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.coalesce(ahead, F.lit(0)).alias("offset")
