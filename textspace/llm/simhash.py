@@ -101,6 +101,8 @@ def fingerprint_classes(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= SEGMENTS - AGREEING_GROUPS:
         raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - AGREEING_GROUPS}")
+    # Every fingerprint becomes many rows, which few written files would leave to few tasks.
+    nodes = nodes.repartition("fp")
     in_cells = nodes.select("fp", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
     first = in_cells.groupBy("cell").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
     stars = in_cells.join(first.select("cell", "least"), "cell").where(_near("fp", "least", max_bits))
@@ -108,7 +110,7 @@ def fingerprint_classes(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     rooted = nodes.join(grouped.withColumnRenamed("node", "fp"), "fp", "left")
     classes = cut_lineage(rooted.select("fp", F.coalesce("root", "fp").alias("root")), "simhash_classes")
 
-    cells = classes.select("fp", "root", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
+    cells = classes.repartition("fp").select("fp", "root", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
     mixed = cells.groupBy("cell").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     open_cells = cut_lineage(cells.join(mixed.select("cell"), "cell"), "simhash_cells")
     left = open_cells.select("cell", F.col("fp").alias("fp_a"), F.col("root").alias("a"))
