@@ -188,6 +188,16 @@ def test_secrets_of_any_length_and_characters(spark):
     assert clean[70].endswith(" and the other")
 
 
+def test_plain_words_after_a_telling_name_stay(spark):
+    # All credentials are made up for the test.
+    plain = ["The secret: patience and water.", "Password: required", "One token: a word; the secret: Zeit."]
+    texts = {i: f"{words(i, 4)} password=Xk9!fT#{i:02d}pQ {words(i, 2)}" for i in range(40)}
+    docs = table(spark, texts | {100 + i: text for i, text in enumerate(plain)}).withColumn("found_in", F.lit("clash"))
+    clean = {r["doc_id"]: r["text"] for r in redact_secrets(docs, scan_secrets(docs)).collect()}
+    assert [clean[100 + i] for i in range(3)] == plain
+    assert all(clean[i] == texts[i].replace(f"Xk9!fT#{i:02d}pQ", "[secret]") for i in range(40))
+
+
 def test_copied_findings_leave_room_for_others(spark):
     found = spark.createDataFrame([([float(x)],) for x in range(20)], "features array<double>")
     labelled = found.withColumn("label", (F.col("features")[0] >= 10).cast("int"))

@@ -43,6 +43,9 @@ ASSIGNED = re.compile(ASSIGNMENT + r"""(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\
 # Plain numbers, dates, UUIDs, and checksums that are called so.
 HARMLESS_FORMAT = r"^([0-9]+([-/][0-9]+)*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 HARMLESS_NAME = r"(?i)(sha-?[0-9]*|md5|checksum|commit|revision|etag)[\"']?\s*[:= ]\s*[\"']?$"
+# In prose a colon, a space and a plain word may follow a telling name: "The secret: patience."
+PLAIN_WORD = r"^\p{L}?\p{Ll}+[.,;:!?)]*$"
+PROSE_NAME = r":\s+$"
 FINDING_SCHEMA = "doc_id long, start int, candidate string, before string, features array<double>"
 
 
@@ -127,9 +130,18 @@ def find_candidates(docs: DataFrame, path_column: str = "source", dictionary: li
 
 
 def format_label(candidate: Column, before: Column) -> Column:
-    """1 for a string of a known secret format or name, 0 for a harmless one, null where the form does not tell."""
-    secret = candidate.rlike(SECRET_FORMAT) | before.rlike(SECRET_NAME)
-    return F.when(secret, 1).when(candidate.rlike(HARMLESS_FORMAT) | before.rlike(HARMLESS_NAME), 0)
+    """1 for a string of a known secret format or name, 0 for a harmless one, null where the form does not tell.
+
+    A name in prose makes no secret of a plain word; an assignment with an equals sign or quotes does.
+    """
+    harmless = candidate.rlike(HARMLESS_FORMAT) | before.rlike(HARMLESS_NAME)
+    named = before.rlike(SECRET_NAME)
+    return (
+        F.when(candidate.rlike(SECRET_FORMAT), 1)
+        .when(named & before.rlike(PROSE_NAME) & candidate.rlike(PLAIN_WORD), 0)
+        .when(named, 1)
+        .when(harmless, 0)
+    )
 
 
 def secret_probability(found: DataFrame, labelled: DataFrame, max_labelled: int, trees: int, depth: int) -> DataFrame:
@@ -211,7 +223,8 @@ def redact_secrets(docs: DataFrame, found: DataFrame, mark: str = "[secret]") ->
     secrets = by_document.select(
         F.col("doc_id").alias("found_in"), last_first.alias("found_places"), longest_first.alias("found_secrets")
     )
-    joined = docs.join(broadcast_if_small(secrets), docs["doc_id"].eqNullSafe(F.col("found_in")), "left")
+    secrets = broadcast_if_small(secrets)
+    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["found_in"]), "left")
 
     def replace_at(text: Column, secret: Column) -> Column:
         start, length = secret["start"], secret["length"]
@@ -220,15 +233,15 @@ def redact_secrets(docs: DataFrame, found: DataFrame, mark: str = "[secret]") ->
         same = F.substring(text, start + 1, length) == secret["candidate"]
         return F.when(same, F.concat(F.substring(text, F.lit(1), start), F.lit(mark), rest)).otherwise(text)
 
-    in_place = F.aggregate("found_places", F.col("text").cast("string"), replace_at)
+    in_place = F.aggregate(secrets["found_places"], docs["text"].cast("string"), replace_at)
     clean = F.aggregate(
-        "found_secrets", in_place, lambda text, secret: F.replace(text, secret["candidate"], F.lit(mark))
+        secrets["found_secrets"], in_place, lambda text, secret: F.replace(text, secret["candidate"], F.lit(mark))
     )
-    hit = F.col("found_places").isNotNull()
-    changed = {"text": F.when(hit, clean).otherwise(F.col("text"))}
+    hit = secrets["found_places"].isNotNull()
+    changed = {"text": F.when(hit, clean).otherwise(docs["text"])}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(hit, F.length(clean)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns(changed).select(docs.columns)
+        changed["n_chars"] = F.when(hit, F.length(clean)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[changed[name].alias(name) if name in changed else docs[name] for name in docs.columns])
 
 
 def _is_unmistakable(candidate: Column) -> Column:
