@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from textspace.llm.components import connected_components
 from textspace.llm.decontaminate import drop_contaminated, find_contained_items
 from textspace.llm.secrets import redact_secrets, scan_secrets, secret_probability
 from textspace.llm.simhash import drop_near_duplicates, fingerprint_classes, fingerprint_text, near_duplicates
-from textspace.llm.toxicity import ExampleIndex, drop_toxic, score_toxicity
+from textspace.llm.toxicity import TELLING_SHARE, ExampleIndex, Vectors, drop_toxic, score_toxicity
 
 DOCS = "doc_id long, text string, component_id string, score string, source string, n_chars long"
 
@@ -135,25 +137,54 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(docs.limit(0), labels).count() == 0
 
 
-def test_nearest_examples_are_exact():
-    import numpy as np
-
-    rng = np.random.default_rng(2)
-    idf, examples = rng.uniform(1, 5, 12), []
-    for i in range(700):
-        terms = sorted(rng.choice(12, rng.integers(0, 5), replace=False).tolist())
-        examples.append({"doc_id": i, "terms": terms, "counts": rng.integers(1, 4, len(terms)).tolist(), "toxic": int(i % 3 == 0)})
-    index = ExampleIndex.build([str(i) for i in range(12)], idf, examples, 10)
-    dense = np.zeros((700, 12))
-    for row in examples:
-        if row["terms"]:
-            dense[row["doc_id"], row["terms"]] = ExampleIndex._unit(idf, row["terms"], row["counts"])
-    for row in examples[:80]:
-        if row["terms"]:
-            cosines = (dense @ dense[row["doc_id"]]).round(9)
-            want = np.lexsort((np.arange(700), -cosines))[:10]
-            want = want[cosines[want] > 0]
-            assert index.score(row["terms"], row["counts"])[1] == want.tolist()
+@pytest.mark.parametrize("seed", range(4))
+def test_nearest_examples_are_exact(seed):
+    rng = np.random.default_rng(seed)
+    n_words, n_terms, n = 300, 320, 700
+    idf = rng.uniform(0.1, 5, n_terms)
+    chance = 1 / np.arange(1, n_terms + 1)
+    rows = []
+    for i in range(n):
+        terms = rng.choice(n_terms, rng.integers(0, 40), replace=False, p=chance / chance.sum()) if i % 9 else rows[i // 2][0] if i else []
+        rows.append((terms, rng.integers(1, 4, len(terms)), rng.integers(0, 3)))
+    dense = np.zeros((n, n_terms))
+    for i, (terms, counts, unknown) in enumerate(rows):
+        weights = np.zeros(n_terms)
+        weights[terms] = (1 + np.log(counts)) * idf[terms]
+        words, told = weights[:n_words], weights[n_words:]
+        share = TELLING_SHARE if told.any() else 0
+        dense[i, :n_words] = words * np.sqrt((1 - share) / max(words @ words + unknown * 4.0**2, 1e-9))
+        dense[i, n_words:] = told * np.sqrt(share / max(told @ told, 1e-9))
+    ids = rng.permutation(n)
+    examples = pa.table(
+        {
+            "doc_id": ids,
+            "terms": pa.array([t for t, _, _ in rows], pa.list_(pa.int32())),
+            "counts": pa.array([c for _, c, _ in rows], pa.list_(pa.int32())),
+            "unknown": [float(u) for _, _, u in rows],
+            "toxic": [i % 2 for i in range(n)],
+        }
+    )
+    index = ExampleIndex(idf, n_words, 4.0, examples, neighbours=10)
+    assert index.common.shape[1] > 5
+    got = list(index.nearest(Vectors.of(examples.slice(0, 100))))
+    place = {doc_id: i for i, doc_id in enumerate(ids)}
+    for query, (at, cosines) in enumerate(got):
+        every = dense @ dense[query]
+        want = np.sort(every[every > 5e-6])[::-1][:10]
+        assert len(set(at)) == len(want) and np.allclose(cosines, want, atol=2e-5)
+        assert np.allclose(cosines, [every[place[i]] for i in index.ids[at]], atol=2e-5)
+        order = list(zip(-cosines, index.ids[at]))
+        assert order == sorted(order)
+
+
+def test_copies_of_toxic_examples_without_a_telling_word(spark):
+    texts = {i: words(i % 40, 50) + f" common words in every text {words(i, 5)}" for i in range(80)}
+    docs = table(spark, texts | {200: texts[7], 201: texts[7].upper() + "!", 202: texts[8], 203: words(500, 20)})
+    labels = spark.createDataFrame([(i, int(i == 7)) for i in range(40)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, labels).collect()}
+    assert scores[200] >= 0.3 and scores[201] >= 0.3 and max(scores[202], scores[203]) < 0.3
+    assert {i for i, score in scores.items() if score >= 0.3} == {7, 47, 200, 201}
 
 
 def test_secrets(spark):
@@ -209,4 +240,6 @@ def test_copied_findings_leave_room_for_others(spark):
 def test_documents_stay_without_a_toxic_vote(spark):
     docs = table(spark, {i: words(i, 30) for i in range(20)})
     labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")
-    assert drop_toxic(docs, labels).count() == drop_toxic(docs, labels.limit(0)).count() == 20
+    kept = {r["doc_id"] for r in drop_toxic(docs, labels).collect()}
+    assert kept == set(range(20)) - {1, 3, 5}
+    assert drop_toxic(docs, labels.limit(0)).count() == 20

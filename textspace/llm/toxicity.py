@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from textspace.session import broadcast_if_small, cut_lineage
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = (4, 5, 6, 7)
 SHORTEST_STEM = STEM_LETTERS[0]
-BLOCK_EXAMPLES = 64
-VECTOR_SCHEMA = "doc_id long, terms array<int>, counts array<int>"
+BLOCK_EXAMPLES = 128
+TEXTS_AT_ONCE = 128
+COMMON = 20
+TELLING_SHARE = 0.8
+VECTOR_SCHEMA = "doc_id long, terms array<int>, counts array<int>, unknown double"
 
 
 def terms_of(words: list[str]) -> dict[str, tuple[int, str]]:
@@ -61,7 +66,7 @@ def term_evidence(texts: DataFrame) -> DataFrame:
     return contexts.groupBy("term", "toxic").agg(F.count("*").alias("n"))
 
 
-def telling_terms(texts: DataFrame, max_terms: int, certainty: float = 2.5) -> list[str]:
+def telling_terms(texts: DataFrame, certainty: float = 2.5) -> list[str]:
     """The terms whose share of toxic evidence is above one half with ``certainty`` standard errors (Wilson bound)."""
     counts = (
         term_evidence(texts)
@@ -71,130 +76,209 @@ def telling_terms(texts: DataFrame, max_terms: int, certainty: float = 2.5) -> l
     share, z2 = F.col("bad") / F.col("n"), certainty**2
     spread = certainty * F.sqrt(share * (1 - share) / F.col("n") + z2 / (4 * F.col("n") * F.col("n")))
     bound = (share + z2 / (2 * F.col("n")) - spread) / (1 + z2 / F.col("n"))
-    best = counts.withColumn("bound", bound).where("bound > 0.5").orderBy(F.desc("bound"), "term").limit(max_terms)
-    return sorted(row["term"] for row in best.collect())
+    return sorted(row["term"] for row in counts.where(bound > 0.5).select("term").collect())
 
 
-def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``(doc_id, terms, counts)``: the vocabulary terms of every whole text and their counts."""
-    numbers = {term: i for i, term in enumerate(terms)}
-    starts = {term.rstrip("*+")[:SHORTEST_STEM] for term in terms}
+def word_hashes(words: Iterable[str], n: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n).view(np.int64)
+
+
+def known_words(texts: DataFrame) -> np.ndarray:
+    """The sorted 64-bit hashes of all words of ``texts``, which are the labelled examples."""
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {word for text in batch.column("text") for word in WORD.findall((text.as_py() or "").lower())}
+            yield pa.RecordBatch.from_arrays([pa.array(word_hashes(words, len(words)))], ["word"])
+
+    found = texts.select("text").mapInArrow(distinct_words, "word long").distinct().toArrow()
+    return np.sort(found.column("word").to_numpy())
+
+
+def term_vectors(docs: DataFrame, words: np.ndarray, telling: list[str]) -> DataFrame:
+    """``(doc_id, terms, counts, unknown)``: every term of every whole text.
+
+    Terms are places in ``words`` and, after these, places in ``telling``.  Words that
+    are not in ``words`` can match no example and only lengthen the vector:
+    ``unknown`` is the sum of their squared term frequencies.
+    """
+    sc = docs.sparkSession.sparkContext
+    shared = sc.broadcast((words, {term: len(words) + i for i, term in enumerate(telling)}))
+    starts = {term.rstrip("*+")[:SHORTEST_STEM] for term in telling}
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, numbers = shared.value
         for batch in batches:
-            found = []
+            terms, counts, unknown = [], [], []
             for text in batch.column("text"):
-                words = WORD.findall((text.as_py() or "").lower())
-                known = terms_of([word for word in words if word[:SHORTEST_STEM] in starts])
-                found.append(sorted((numbers[term], count) for term, (count, _) in known.items() if term in numbers))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([[t for t, _ in row] for row in found], pa.list_(pa.int32())),
-                    pa.array([[n for _, n in row] for row in found], pa.list_(pa.int32())),
-                ],
-                ["doc_id", "terms", "counts"],
-            )
+                found = WORD.findall((text.as_py() or "").lower())
+                count = Counter(found)
+                hashes, n = word_hashes(count, len(count)), np.fromiter(count.values(), np.int32, len(count))
+                at = np.searchsorted(words, hashes)
+                known = np.zeros(len(at), bool)
+                inside = at < len(words)
+                known[inside] = words[at[inside]] == hashes[inside]
+                unknown.append(float(((1 + np.log(n[~known])) ** 2).sum()))
+                told = terms_of([word for word in found if word[:SHORTEST_STEM] in starts])
+                told = [(numbers[term], k) for term, (k, _) in told.items() if term in numbers]
+                terms.append(np.concatenate((at[known], [t for t, _ in told])).astype(np.int32))
+                counts.append(np.concatenate((n[known], [k for _, k in told])).astype(np.int32))
+            lists = [pa.array(column, pa.list_(pa.int32())) for column in (terms, counts)]
+            columns = [batch.column("doc_id"), *lists, pa.array(unknown, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "terms", "counts", "unknown"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count_terms, VECTOR_SCHEMA)
 
 
 @dataclass
-class ExampleIndex:
-    """Inverted index of labelled examples in blocks, with the largest weight of each term in each block.
-
-    ``weights[t, e]`` is term t's part of example e's unit vector.  Examples are in an
-    order that puts like ones together, so that the bounds of most blocks are low.
-    """
+class Vectors:
+    """Sparse vectors of several texts: entry i says that text ``doc[i]`` has term ``term[i]`` ``count[i]`` times."""
 
-    terms: list[str]
-    idf: np.ndarray
-    ids: np.ndarray
-    labels: np.ndarray
-    base_rate: float
-    neighbours: int
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    block_max: np.ndarray | None = None
+    doc: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+    unknown: np.ndarray
 
     @classmethod
-    def build(cls, terms, idf, examples, neighbours: int) -> ExampleIndex:
-        """``examples``: rows of doc_id, terms, counts and toxic."""
-        blank = [row["toxic"] for row in examples if not row["terms"]]
-        rows = [row for row in examples if row["terms"]]
-        vectors = {id(row): cls._unit(idf, row["terms"], row["counts"]) for row in rows}
-        rows.sort(key=lambda row: (row["terms"][int(vectors[id(row)].argmax())], len(row["terms"]), row["doc_id"]))
-        n_blocks = -(-len(rows) // BLOCK_EXAMPLES)
-        block_max, postings = np.zeros((len(terms), n_blocks)), [([], []) for _ in terms]
-        for e, row in enumerate(rows):
-            for t, w in zip(row["terms"], vectors[id(row)]):
-                postings[t][0].append(e)
-                postings[t][1].append(w)
-                block_max[t, e // BLOCK_EXAMPLES] = max(block_max[t, e // BLOCK_EXAMPLES], w)
-        ids, labels = np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], float)
-        # Half a toxic example is added to each side, so that an empty set of examples gives one half.
-        base_rate = (sum(blank) + 0.5) / (len(blank) + 1)
-        lists = [(np.array(e, int), np.array(w)) for e, w in postings]
-        return cls(terms, idf, ids, labels, base_rate, neighbours, lists, block_max)
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Vectors:
+        lists = [rows.column(name) for name in ("terms", "counts")]
+        lists = [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in lists]
+        sizes = lists[0].value_lengths().to_numpy(zero_copy_only=False)
+        term, count = (column.flatten().to_numpy() for column in lists)
+        return cls(np.repeat(np.arange(len(sizes)), sizes), term, count, rows.column("unknown").to_numpy())
+
 
-    @staticmethod
-    def _unit(idf: np.ndarray, terms: list[int], counts: list[int]) -> np.ndarray:
-        weights = (1 + np.log(np.asarray(counts, float))) * idf[terms]
-        return weights / np.linalg.norm(weights)
+class ExampleIndex:
+    """Inverted index of labelled examples in blocks, with the largest weight of each common word in each block.
 
-    def nearest(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, best first, ties to the smaller doc_id.
+    Rare and telling terms have posting lists.  Words of more than one in ``COMMON``
+    examples have a dense row in every block instead, and the row's largest weight tells
+    which blocks a text can skip.  Examples are in an order that puts like ones together,
+    so that these bounds are low.
+    """
 
-        Blocks are read in falling order of their bound, until the bound lies below
-        the last cosine kept; no better example can then be left.
+    def __init__(self, idf: np.ndarray, n_words: int, top_idf: float, examples: pa.Table, neighbours: int) -> None:
+        """``examples``: rows of doc_id, terms, counts, unknown and toxic; terms from ``n_words`` on are telling."""
+        self.idf, self.n_words, self.top_idf, self.neighbours = idf, n_words, top_idf, neighbours
+        vectors, n = Vectors.of(examples), examples.num_rows
+        weights = self.unit_weights(vectors)
+        told = np.bincount(vectors.doc, vectors.term >= n_words, n) > 0
+        toxic = examples.column("toxic").to_numpy().astype(float)
+        # Half a toxic example is added to each side, so that an empty set of examples gives one half.
+        self.base_rate = float((toxic[~told].sum() + 0.5) / ((~told).sum() + 1))
+
+        by_count = np.lexsort((vectors.term, vectors.count, vectors.doc))
+        by_weight = np.lexsort((vectors.term, weights, vectors.doc))
+        commonest, strongest = np.full(n, -1), np.full(n, -1)
+        commonest[vectors.doc[by_count]] = vectors.term[by_count]
+        strongest[vectors.doc[by_weight]] = vectors.term[by_weight]
+        ids = examples.column("doc_id").to_numpy()
+        order = np.lexsort((ids, commonest, np.where(told, strongest, -1)))
+        place = np.empty(n, int)
+        place[order] = np.arange(n)
+        self.ids, self.labels = ids[order], toxic[order]
+
+        self.n_blocks = -(-n // BLOCK_EXAMPLES)
+        frequency = np.bincount(vectors.term, minlength=len(idf))
+        common = np.flatnonzero((frequency > max(n / COMMON, 1)) & (np.arange(len(idf)) < n_words))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        dense = self.row[vectors.term] >= 0
+        at = place[vectors.doc]
+        self.common = np.zeros((self.n_blocks, len(common), BLOCK_EXAMPLES), np.float32)
+        self.common[at[dense] // BLOCK_EXAMPLES, self.row[vectors.term[dense]], at[dense] % BLOCK_EXAMPLES] = weights[dense]
+        self.block_max = self.common.max(2, initial=0).T
+
+        listed = np.flatnonzero(~dense)
+        listed = listed[np.lexsort((at[listed], vectors.term[listed]))]
+        self.posted, self.posted_weights = at[listed].astype(np.int32), weights[listed].astype(np.float32)
+        self.sizes = np.where(self.row < 0, frequency, 0)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def unit_weights(self, vectors: Vectors) -> np.ndarray:
+        """TF-IDF weights in vectors of length one.
+
+        All words of a text share its length; where it has telling terms, these take
+        ``TELLING_SHARE`` of the squared length, however long the text is.
         """
-        query = self._unit(self.idf, terms, counts)
-        bounds = query @ self.block_max[terms]
-        at, cosines = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            full = len(at) == self.neighbours
-            if bounds[block] <= 0 or full and bounds[block] < cosines[-1] - 1e-9:
-                break
-            start = block * BLOCK_EXAMPLES
-            dots = np.zeros(min(BLOCK_EXAMPLES, len(self.ids) - start))
-            for t, q in zip(terms, query):
-                examples, weights = self.postings[t]
-                lo, hi = np.searchsorted(examples, (start, start + BLOCK_EXAMPLES))
-                dots[examples[lo:hi] - start] += q * weights[lo:hi]
-            hits = np.flatnonzero(dots)
-            at, cosines = np.concatenate((at, hits + start)), np.concatenate((cosines, dots[hits].round(9)))
-            best = np.lexsort((self.ids[at], -cosines))[: self.neighbours]
-            at, cosines = at[best], cosines[best]
-        return at, cosines
-
-    def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int], list[float]]:
-        """The share of toxic votes, and the doc_ids and cosines of the examples that voted.
+        weights, n = (1 + np.log(vectors.count)) * self.idf[vectors.term], len(vectors.unknown)
+        telling = vectors.term >= self.n_words
+        words = np.bincount(vectors.doc, weights**2 * ~telling, n) + vectors.unknown * self.top_idf**2
+        told = np.bincount(vectors.doc, weights**2 * telling, n)
+        share = np.where(told > 0, TELLING_SHARE, 0)
+        scale = np.sqrt([(1 - share) / np.maximum(words, 1e-9), share / np.maximum(told, 1e-9)])
+        return weights * scale[telling.astype(int), vectors.doc]
+
+    def cosines(self, vectors: Vectors) -> np.ndarray:
+        """Cosines of texts and examples; exact for all that can be among a text's nearest, lower for others.
+
+        The posting lists give each cosine without its common words.  The k-th largest
+        of these sums is a bound that the k nearest reach, so the common words are added
+        only in blocks that can reach it.
+        """
+        n, width, weights = len(vectors.unknown), self.n_blocks * BLOCK_EXAMPLES, self.unit_weights(vectors)
+        row = self.row[vectors.term]
+        common, rare = row >= 0, row < 0
+        query = np.zeros((n, self.common.shape[1]), np.float32)
+        query[vectors.doc[common], row[common]] = weights[common]
+        sizes = self.sizes[vectors.term[rare]]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[vectors.term[rare]] - (np.cumsum(sizes) - sizes), sizes)
+        cells = np.repeat(vectors.doc[rare] * width, sizes) + self.posted[at]
+        parts = np.repeat(weights[rare], sizes) * self.posted_weights[at]
+        found = np.bincount(cells, parts, n * width).reshape(n, width)
+
+        k = min(self.neighbours, width)
+        least = np.partition(found, width - k, axis=1)[:, width - k]
+        bounds = found.reshape(n, self.n_blocks, BLOCK_EXAMPLES).max(2) + query @ self.block_max
+        for block in range(self.n_blocks):
+            docs = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= least - 1e-5))
+            if len(docs):
+                start = block * BLOCK_EXAMPLES
+                found[docs, start : start + BLOCK_EXAMPLES] += query[docs] @ self.common[block]
+        return found
+
+    def nearest(self, vectors: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places and cosines of its nearest examples, best first.
+
+        Cosines are compared at five decimals; ties go to the smaller doc_id.
+        """
+        if not len(self.ids):
+            yield from [(np.empty(0, int), np.empty(0))] * len(vectors.unknown)
+            return
+        for cosines in self.cosines(vectors)[:, : len(self.ids)].round(5):
+            k = min(self.neighbours, len(cosines))
+            least = np.partition(cosines, len(cosines) - k)[len(cosines) - k]
+            at = np.flatnonzero((cosines >= least) & (cosines > 0))
+            at = at[np.lexsort((self.ids[at], -cosines[at]))[:k]]
+            yield at, cosines[at]
+
+    def scores(self, rows: pa.RecordBatch) -> Iterator[tuple[float, list[int], list[float]]]:
+        """For each text the share of toxic votes, and the doc_ids and cosines of the examples that voted.
 
         A vote weighs more the nearer the example; one further vote goes to the share
-        of toxic documents among the examples without any vocabulary term.
+        of toxic documents among the examples without telling terms.
         """
-        if not terms:
-            return self.base_rate, [], []
-        at, cosines = self.nearest(terms, counts)
-        votes = cosines / (1.1 - cosines)
-        share = (votes @ self.labels[at] + self.base_rate) / (votes.sum() + 1)
-        return float(min(max(share, 0), 1)), self.ids[at].tolist(), cosines.tolist()
+        for start in range(0, rows.num_rows, TEXTS_AT_ONCE):
+            for at, cosines in self.nearest(Vectors.of(rows.slice(start, TEXTS_AT_ONCE))):
+                votes = cosines / (1.1 - np.minimum(cosines, 1))
+                share = (votes @ self.labels[at] + self.base_rate) / (votes.sum() + 1)
+                yield float(min(max(share, 0), 1)), self.ids[at].tolist(), cosines.tolist()
 
 
-def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, max_examples: int = 20_000, max_terms: int = 4_096, neighbours: int = 25
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = 20_000, neighbours: int = 25) -> DataFrame:
     """``(doc_id, score, neighbour_ids, cosines)`` for every row of ``docs (doc_id, text)``.
 
     ``labelled (doc_id, toxic)`` names the documents to learn from.  At most
     ``max_examples`` of them are used, those with the smallest hashes of their id;
     document frequencies come from all documents.  The score lies between 0 and 1;
-    ``neighbour_ids`` are the labelled examples that voted.
-
-    Null and empty texts, and texts without a telling term, get the share of toxic
-    documents among such examples.  Labels other than 0 and 1 and labels of unknown
-    documents are ignored; repeated labels count once, as toxic if any says so.
-    Repeated rows give repeated scores, rows without a doc_id are scored too, and
-    without labels every score is one half.
+    ``neighbour_ids`` are the labelled examples that voted.  All words of a text count,
+    and terms that are telling for toxic texts count more.
+
+    Null and empty texts, and texts that share no word with an example, get the share of
+    toxic documents among the examples without telling terms.  Labels other than 0 and 1
+    and labels of unknown documents are ignored; repeated labels count once, as toxic if
+    any says so.  Repeated rows give repeated scores, rows without a doc_id are scored
+    too, and without labels every score is one half.
     """
     spark = docs.sparkSession
     chosen = cut_lineage(
@@ -206,22 +290,21 @@ def score_toxicity(
         "toxicity_labels",
     )
     named = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = cut_lineage(named.join(F.broadcast(chosen), "doc_id"), "toxicity_texts")
-    terms = telling_terms(texts.dropDuplicates(["doc_id"]), max_terms)
-
-    vectors = cut_lineage(term_vectors(docs, terms), "toxicity_vectors")
-    found = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
-    frequency = np.zeros(len(terms))
-    for row in found:
-        frequency[row["term"]] = row["count"]
-    idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
-    examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
-    index = spark.sparkContext.broadcast(ExampleIndex.build(terms, idf, examples, neighbours))
+    texts = cut_lineage(named.join(F.broadcast(chosen), "doc_id"), "toxicity_texts").dropDuplicates(["doc_id"])
+    telling, words = telling_terms(texts), known_words(texts)
+
+    vectors = cut_lineage(term_vectors(docs, words, telling), "toxicity_vectors")
+    found = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    frequency = np.zeros(len(words) + len(telling))
+    frequency[found.column("term").to_numpy()] = found.column("count").to_numpy()
+    n_docs = vectors.count()
+    idf, top_idf = np.log((2 + n_docs) / (1 + frequency)), float(np.log((2 + n_docs) / 2))
+    examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toArrow()
+    index = spark.sparkContext.broadcast(ExampleIndex(idf, len(words), top_idf, examples, neighbours))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist())
-            scores = [index.value.score(terms, counts) for terms, counts in rows]
+            scores = list(index.value.scores(batch))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
