@@ -46,37 +46,52 @@ def terms_of(words: list[str]) -> dict[str, tuple[int, str]]:
     return {term: (count, before) for term, (count, before) in found.items()} | again
 
 
-def term_evidence(texts: DataFrame) -> DataFrame:
-    """``(term, toxic, n)``: how many documents of ``texts (text, toxic)`` with a term speak for a label.
+def terms_of_text(text: pa.StringScalar) -> dict[str, tuple[int, str]]:
+    return terms_of(WORD.findall((text.as_py() or "").lower()))
 
-    Documents where the term first follows the same word count once, so a group of
-    copies cannot make a term look telling.
-    """
 
-    def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def frequent_terms(texts: DataFrame, more_than: float) -> list[str]:
+    """The terms that more than so many of ``texts`` have, sorted."""
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                found = terms_of(WORD.findall((text.as_py() or "").lower()))
-                before = pa.array([first for _, first in found.values()], pa.string())
-                columns = [pa.array(found, pa.string()), before, pa.array([toxic] * len(found), pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["term", "before", "toxic"])
+            found = Counter(term for text in batch.column("text") for term in terms_of_text(text))
+            columns = [pa.array(found, pa.string()), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
 
-    uses = texts.select("text", "toxic").mapInArrow(first_uses, "term string, before string, toxic int")
-    contexts = uses.select("term", "toxic", F.xxhash64("before").alias("before")).distinct()
-    return contexts.groupBy("term", "toxic").agg(F.count("*").alias("n"))
+    counts = texts.select("text").mapInArrow(count_terms, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return sorted(row["term"] for row in counts.where(F.col("n") > more_than).select("term").collect())
 
 
 def telling_terms(texts: DataFrame, certainty: float = 2.5) -> list[str]:
-    """The terms whose share of toxic evidence is above one half with ``certainty`` standard errors (Wilson bound)."""
+    """The terms whose share of toxic evidence is above one half with ``certainty`` standard errors (Wilson bound).
+
+    The evidence of ``texts (text, toxic)`` for a label is the number of texts with the
+    term.  Texts where the term first follows the same word count once, so a group of
+    copies cannot make a term look telling.  The bound can pass one half only with more
+    than the square of ``certainty`` toxic texts, so terms of fewer are not looked at.
+    """
+    terms = frequent_terms(texts.where("toxic = 1"), certainty**2)
+    numbers = {term: i for i, term in enumerate(terms)}
+
+    def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                found = [(2 * numbers[term] + toxic, before) for term, (_, before) in terms_of_text(text).items() if term in numbers]
+                columns = [pa.array([use for use, _ in found], pa.int32()), pa.array([before for _, before in found], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["use", "before"])
+
+    uses = texts.select("text", "toxic").mapInArrow(first_uses, "use int, before string")
     counts = (
-        term_evidence(texts)
-        .groupBy("term")
-        .agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("bad"), F.sum("n").alias("n"))
+        uses.select("use", F.xxhash64("before").alias("before"))
+        .distinct()
+        .groupBy(F.shiftright("use", 1).alias("term"))
+        .agg(F.sum(F.col("use") % 2).alias("bad"), F.count("*").alias("n"))
     )
     share, z2 = F.col("bad") / F.col("n"), certainty**2
     spread = certainty * F.sqrt(share * (1 - share) / F.col("n") + z2 / (4 * F.col("n") * F.col("n")))
     bound = (share + z2 / (2 * F.col("n")) - spread) / (1 + z2 / F.col("n"))
-    return sorted(row["term"] for row in counts.where(bound > 0.5).select("term").collect())
+    return sorted(terms[row["term"]] for row in counts.where(bound > 0.5).select("term").collect())
 
 
 def word_hashes(words: Iterable[str], n: int) -> np.ndarray:
@@ -290,7 +305,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = 20_
         "toxicity_labels",
     )
     named = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = cut_lineage(named.join(F.broadcast(chosen), "doc_id"), "toxicity_texts").dropDuplicates(["doc_id"])
+    texts = cut_lineage(named.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "toxicity_texts")
     telling, words = telling_terms(texts), known_words(texts)
 
     vectors = cut_lineage(term_vectors(docs, words, telling), "toxicity_vectors")
