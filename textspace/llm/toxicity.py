@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -207,7 +209,7 @@ class ExampleIndex:
         listed = np.flatnonzero(~dense)
         listed = listed[np.lexsort((at[listed], vectors.term[listed]))]
         self.posted, self.posted_weights = at[listed].astype(np.int32), weights[listed].astype(np.float32)
-        self.sizes = np.where(self.row < 0, frequency, 0)
+        self.sizes = np.where(self.row < 0, frequency, 0)  # of the posting lists
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def unit_weights(self, vectors: Vectors) -> np.ndarray:
@@ -315,11 +317,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = 20_
     n_docs = vectors.count()
     idf, top_idf = np.log((2 + n_docs) / (1 + frequency)), float(np.log((2 + n_docs) / 2))
     examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toArrow()
-    index = spark.sparkContext.broadcast(ExampleIndex(idf, len(words), top_idf, examples, neighbours))
+    index = ExampleIndex(idf, len(words), top_idf, examples, neighbours)
+    # Mostly zeros and small numbers, which every executor keeps on disk.
+    shared = spark.sparkContext.broadcast(zstandard.compress(pickle.dumps(index)))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pickle.loads(zstandard.decompress(shared.value))
         for batch in batches:
-            scores = list(index.value.scores(batch))
+            scores = list(index.scores(batch))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
