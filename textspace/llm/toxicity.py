@@ -162,7 +162,7 @@ class Vectors:
         lists = [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in lists]
         sizes = lists[0].value_lengths().to_numpy(zero_copy_only=False)
         term, count = (column.flatten().to_numpy() for column in lists)
-        return cls(np.repeat(np.arange(len(sizes)), sizes), term, count, rows.column("unknown").to_numpy())
+        return cls(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), term, count, rows.column("unknown").to_numpy())
 
 
 class ExampleIndex:
@@ -178,20 +178,24 @@ class ExampleIndex:
         """``examples``: rows of doc_id, terms, counts, unknown and toxic; terms from ``n_words`` on are telling."""
         self.idf, self.n_words, self.top_idf, self.neighbours = idf, n_words, top_idf, neighbours
         vectors, n = Vectors.of(examples), examples.num_rows
-        weights = self.unit_weights(vectors)
+        slices = (Vectors.of(examples.slice(start, 1_000)) for start in range(0, n, 1_000))
+        weights = np.concatenate([np.empty(0, np.float32), *(self.unit_weights(part).astype(np.float32) for part in slices)])
         told = np.bincount(vectors.doc, vectors.term >= n_words, n) > 0
         toxic = examples.column("toxic").to_numpy().astype(float)
         # Half a toxic example is added to each side, so that an empty set of examples gives one half.
         self.base_rate = float((toxic[~told].sum() + 0.5) / ((~told).sum() + 1))
 
-        by_count = np.lexsort((vectors.term, vectors.count, vectors.doc))
-        by_weight = np.lexsort((vectors.term, weights, vectors.doc))
+        # Examples with the same strongest telling term and the same commonest word come together.
         commonest, strongest = np.full(n, -1), np.full(n, -1)
-        commonest[vectors.doc[by_count]] = vectors.term[by_count]
-        strongest[vectors.doc[by_weight]] = vectors.term[by_weight]
+        for most, entries, size in (
+            (commonest, np.flatnonzero(vectors.count > 1), vectors.count),
+            (strongest, np.flatnonzero(vectors.term >= n_words), weights),
+        ):
+            entries = entries[np.lexsort((vectors.term[entries], size[entries], vectors.doc[entries]))]
+            most[vectors.doc[entries]] = vectors.term[entries]
         ids = examples.column("doc_id").to_numpy()
-        order = np.lexsort((ids, commonest, np.where(told, strongest, -1)))
-        place = np.empty(n, int)
+        order = np.lexsort((ids, commonest, strongest))
+        place = np.empty(n, np.int32)
         place[order] = np.arange(n)
         self.ids, self.labels = ids[order], toxic[order]
 
@@ -207,8 +211,8 @@ class ExampleIndex:
         self.block_max = self.common.max(2, initial=0).T
 
         listed = np.flatnonzero(~dense)
-        listed = listed[np.lexsort((at[listed], vectors.term[listed]))]
-        self.posted, self.posted_weights = at[listed].astype(np.int32), weights[listed].astype(np.float32)
+        listed = listed[np.argsort(vectors.term[listed], kind="stable")]
+        self.posted, self.posted_weights = at[listed], weights[listed]
         self.sizes = np.where(self.row < 0, frequency, 0)  # of the posting lists
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -240,7 +244,7 @@ class ExampleIndex:
         query[vectors.doc[common], row[common]] = weights[common]
         sizes = self.sizes[vectors.term[rare]]
         at = np.arange(sizes.sum()) + np.repeat(self.starts[vectors.term[rare]] - (np.cumsum(sizes) - sizes), sizes)
-        cells = np.repeat(vectors.doc[rare] * width, sizes) + self.posted[at]
+        cells = np.repeat(vectors.doc[rare].astype(int) * width, sizes) + self.posted[at]
         parts = np.repeat(weights[rare], sizes) * self.posted_weights[at]
         found = np.bincount(cells, parts, n * width).reshape(n, width)
 
@@ -314,12 +318,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = 20_
     found = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     frequency = np.zeros(len(words) + len(telling))
     frequency[found.column("term").to_numpy()] = found.column("count").to_numpy()
+    del found
     n_docs = vectors.count()
     idf, top_idf = np.log((2 + n_docs) / (1 + frequency)), float(np.log((2 + n_docs) / 2))
     examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toArrow()
     index = ExampleIndex(idf, len(words), top_idf, examples, neighbours)
     # Mostly zeros and small numbers, which every executor keeps on disk.
     shared = spark.sparkContext.broadcast(zstandard.compress(pickle.dumps(index)))
+    del examples, index
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pickle.loads(zstandard.decompress(shared.value))
