@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from textspace.llm import components, simhash
 from textspace.llm.components import connected_components
 from textspace.llm.decontaminate import drop_contaminated, find_contained_items
 from textspace.llm.secrets import redact_secrets, scan_secrets, secret_probability
@@ -88,6 +89,17 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_join_outside_the_driver(spark, monkeypatch):
+    plans, written = [], components.cut_lineage
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "cut_lineage", lambda df, name: plans.append(plan_of(df)) or written(df, name))
+    texts = {i: words(i // 2, 300) + " end" * (i % 2) for i in range(8)}
+    plans.append(plan_of(near_duplicates(table(spark, texts))))
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 6
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_contained_items(spark):
     item, short = words(10, 40), "only three words"
     partly = " ".join(item.split()[:20])

@@ -97,27 +97,26 @@ def fingerprint_classes(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     The first pass links every fingerprint only to the smallest one of its grid
     cell, which joins a dense group in linear work.  The second compares the pairs
     of those cells that still hold several classes, so no link between classes is
-    lost and pairs within a class are never listed.
+    lost and pairs within a class are never listed.  No side of a join goes through the driver.
     """
     if not 0 <= max_bits <= SEGMENTS - AGREEING_GROUPS:
         raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - AGREEING_GROUPS}")
     in_cells = nodes.select("fp", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
     first = in_cells.groupBy("cell").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
-    stars = in_cells.join(first.select("cell", "least"), "cell").where(_near("fp", "least", max_bits))
+    stars = in_cells.join(first.select("cell", "least").hint("merge"), "cell").where(_near("fp", "least", max_bits))
     grouped = connected_components(stars.select(F.col("fp").alias("a"), F.col("least").alias("b")), "simhash_stars")
-    rooted = nodes.join(grouped.withColumnRenamed("node", "fp"), "fp", "left")
+    rooted = nodes.join(grouped.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
     classes = cut_lineage(rooted.select("fp", F.coalesce("root", "fp").alias("root")), "simhash_classes")
 
     cells = classes.select("fp", "root", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
     mixed = cells.groupBy("cell").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    open_cells = cut_lineage(cells.join(mixed.select("cell"), "cell"), "simhash_cells")
+    open_cells = cut_lineage(cells.join(mixed.select("cell").hint("merge"), "cell"), "simhash_cells")
     left = open_cells.select("cell", F.col("fp").alias("fp_a"), F.col("root").alias("a"))
     right = open_cells.select("cell", F.col("fp").alias("fp_b"), F.col("root").alias("b"))
     near = (left["cell"] == right["cell"]) & (F.col("a") < F.col("b")) & _near("fp_a", "fp_b", max_bits)
-    merged = connected_components(left.join(right, near).select("a", "b"), "simhash_links")
-    return classes.join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left").select(
-        "fp", F.coalesce("top", "root").alias("root")
-    )
+    merged = connected_components(left.join(right.hint("merge"), near).select("a", "b"), "simhash_links")
+    tops = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return classes.join(tops.hint("merge"), "root", "left").select("fp", F.coalesce("top", "root").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -134,9 +133,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     fps = cut_lineage(fingerprints(docs, shingle_words), "simhash_fingerprints")
     nodes = cut_lineage(fps.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash_nodes")
     classes = cut_lineage(fingerprint_classes(nodes.select("fp"), max_bits), "simhash_roots")
-    firsts = nodes.join(classes, "fp").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(firsts, "root").select("fp", "component_id")
-    return fps.join(named, "fp").select(
+    firsts = nodes.join(classes.hint("merge"), "fp").groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = classes.join(firsts.hint("merge"), "root").select("fp", "component_id")
+    return fps.join(named.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
