@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +191,19 @@ def test_nearest_examples_are_exact(seed):
         assert order == sorted(order)
 
 
+def test_long_posting_lists_take_little_memory():
+    n, n_terms = 1_000, 100
+    rows = {name: pa.array([np.full(n_terms, 1) if name == "counts" else np.arange(n_terms)] * n, pa.list_(pa.int32())) for name in ("terms", "counts")}
+    examples = pa.table({"doc_id": range(n), **rows, "unknown": [0.0] * n, "toxic": [1] * n})
+    index, texts = ExampleIndex(np.ones(n_terms), 0, 1.0, examples, neighbours=10), Vectors.of(examples.slice(0, 128))
+    tracemalloc.start()
+    cosines = index.cosines(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(cosines[:, :n], TELLING_SHARE, atol=1e-3)
+    assert peak < 20_000_000  # 12.8 million postings are read
+
+
 def test_copies_of_toxic_examples_without_a_telling_word(spark):
     texts = {i: words(i % 40, 50) + f" common words in every text {words(i, 5)}" for i in range(80)}
     docs = table(spark, texts | {200: texts[7], 201: texts[7].upper() + "!", 202: texts[8], 203: words(500, 20)})

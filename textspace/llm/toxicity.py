@@ -62,7 +62,7 @@ def frequent_terms(texts: DataFrame, more_than: float) -> list[str]:
             yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
 
     counts = texts.select("text").mapInArrow(count_terms, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return sorted(row["term"] for row in counts.where(F.col("n") > more_than).select("term").collect())
+    return sorted(counts.where(F.col("n") > more_than).select("term").toArrow().column("term").to_pylist())
 
 
 def telling_terms(texts: DataFrame, certainty: float = 2.5) -> list[str]:
@@ -239,14 +239,16 @@ class ExampleIndex:
         """
         n, width, weights = len(vectors.unknown), self.n_blocks * BLOCK_EXAMPLES, self.unit_weights(vectors)
         row = self.row[vectors.term]
-        common, rare = row >= 0, row < 0
+        common, rare = row >= 0, np.flatnonzero(row < 0)
         query = np.zeros((n, self.common.shape[1]), np.float32)
         query[vectors.doc[common], row[common]] = weights[common]
-        sizes = self.sizes[vectors.term[rare]]
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[vectors.term[rare]] - (np.cumsum(sizes) - sizes), sizes)
-        cells = np.repeat(vectors.doc[rare].astype(int) * width, sizes) + self.posted[at]
-        parts = np.repeat(weights[rare], sizes) * self.posted_weights[at]
-        found = np.bincount(cells, parts, n * width).reshape(n, width)
+        found, ends = np.empty((n, width)), np.searchsorted(vectors.doc[rare], np.arange(n + 1))
+        # Text by text, as the posting lists of many texts take far more memory than their sums.
+        for doc in range(n):
+            own = rare[ends[doc] : ends[doc + 1]]
+            sizes, starts = self.sizes[vectors.term[own]], self.starts[vectors.term[own]]
+            at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+            found[doc] = np.bincount(self.posted[at], np.repeat(weights[own], sizes) * self.posted_weights[at], width)
 
         k = min(self.neighbours, width)
         least = np.partition(found, width - k, axis=1)[:, width - k]
@@ -286,6 +288,23 @@ class ExampleIndex:
                 yield float(min(max(share, 0), 1)), self.ids[at].tolist(), cosines.tolist()
 
 
+def packed_index(examples: DataFrame, idf: np.ndarray, n_words: int, top_idf: float, neighbours: int) -> bytes:
+    """The :class:`ExampleIndex` of ``examples``, built in a task, so that the driver holds only its compressed form.
+
+    It is mostly zeros and small numbers, and every executor keeps it on disk.
+    """
+
+    def pack(rows: pa.Table) -> bytes:
+        return zstandard.compress(pickle.dumps(ExampleIndex(idf, n_words, top_idf, rows, neighbours)))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([pack(pa.Table.from_batches(rows))], pa.binary())], ["packed"])
+
+    packed = examples.repartition(1).mapInArrow(build, "packed binary").toArrow().column("packed").to_pylist()
+    return packed[0] if packed else pack(examples.limit(0).toArrow())
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = 20_000, neighbours: int = 25) -> DataFrame:
     """``(doc_id, score, neighbour_ids, cosines)`` for every row of ``docs (doc_id, text)``.
 
@@ -321,11 +340,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = 20_
     del found
     n_docs = vectors.count()
     idf, top_idf = np.log((2 + n_docs) / (1 + frequency)), float(np.log((2 + n_docs) / 2))
-    examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toArrow()
-    index = ExampleIndex(idf, len(words), top_idf, examples, neighbours)
-    # Mostly zeros and small numbers, which every executor keeps on disk.
-    shared = spark.sparkContext.broadcast(zstandard.compress(pickle.dumps(index)))
-    del examples, index
+    examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    shared = spark.sparkContext.broadcast(packed_index(examples, idf, len(words), top_idf, neighbours))
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pickle.loads(zstandard.decompress(shared.value))
