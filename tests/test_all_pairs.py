@@ -6,10 +6,10 @@ import pytest
 
 from textspace.operators import search
 from textspace.operators.search import all_pairs
-from textspace.plans import search_jobs
+from textspace.plans import evaluation_jobs, search_jobs
 
 
-@pytest.mark.parametrize("job", [search_jobs.query_cosine, search_jobs.query_euclidean])
+@pytest.mark.parametrize("job", [search_jobs.query_cosine, search_jobs.query_euclidean, evaluation_jobs.retrieval_predictions])
 def test_pairs_are_not_shuffled(spark, small_tables, job):
     plan = job(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(query_id" not in plan
