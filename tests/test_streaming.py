@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from textspace.operators.search import positive_cosine, sparse_dots, top_positive
 from textspace.plans.common import corpus_index, query_side
 from textspace.plans.streaming_jobs import streaming_query_search
+from textspace.session import cut_lineage
 from textspace.streaming import jobs
 from textspace.streaming.index_state import IndexStore
 
@@ -116,3 +117,11 @@ def test_search_stream_keeps_its_index_across_restarts(spark, small_tables, scra
     first = sorted(streaming_query_search(spark, small_tables, scratch_dir).collect())
     assert first and sorted(streaming_query_search(spark, small_tables, scratch_dir).collect()) == first
     assert len(os.listdir(f"{scratch_dir}/corpus")) == 1
+
+
+def test_search_stream_reads_a_search_index(spark, small_tables, scratch_dir):
+    folder = os.path.dirname(cut_lineage(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+    before = set(os.listdir(os.path.dirname(folder)))
+    assert streaming_query_search(spark, small_tables, scratch_dir).head(1)
+    written = set(os.listdir(os.path.dirname(folder))) - before
+    assert any(name.startswith("reading_plan") for name in written), "queries are compared with all postings of their terms"
