@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from textspace.functions.text import ASCII_PUNCTUATION, clean_tokens, digit_characters
+from textspace.functions.words import clean_words
 from textspace.operators.analysis import analyze, analyzed_counts
 from textspace.operators.weighting import term_counts, tfidf
 
@@ -40,3 +42,10 @@ def test_weights_are_joined_without_sorting_the_counts(spark):
     idf = counts.groupBy("term").agg(F.count("*").alias("df")).withColumn("idf", F.lit(1.0))
     plan = tfidf(counts, idf)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_plain_python_splits_texts_as_the_column_does(spark):
+    odd = ["“gonna” go, can't! re-shoot", "a²b c d\x1ce 3.14 ٣x", "cannot cannotx", "é́ 😀 𝟙z", " \n"]
+    expected = spark.createDataFrame([(t,) for t in odd], "text string").select(clean_tokens(F.col("text")).alias("t")).collect()
+    deleted = frozenset(ASCII_PUNCTUATION + digit_characters())
+    assert [clean_words(t, deleted) for t in odd] == [row.t for row in expected]
