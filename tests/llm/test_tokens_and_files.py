@@ -51,6 +51,13 @@ def test_words_encode_like_whole_texts(plain):
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(ODD_TEXTS)] == [plain(t) for t in ODD_TEXTS]
 
 
+def test_western_words_go_straight_to_the_model(plain, monkeypatch):
+    encoder = WordEncoder(default_tokenizer())
+    text = "École naïve WORDS straße ÿ µ ªº Þing ijsland"
+    monkeypatch.setattr(encoder, "_ids", None)  # the whole tokenizer is not called
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain(text)
+
+
 def test_words_are_encoded_alike_after_they_were_forgotten(plain, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 40)
     rng, encoder = random.Random(9), WordEncoder(default_tokenizer())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,11 @@ class WordEncoder:
         if self._ids("a b&&") != self._ids("a") + self._ids("b") + self._ids("&&") or self._ids(" "):
             raise ValueError(f"{path} does not encode words and marks independently of each other")
         self.ignores_case = self._ids("Words") == self._ids("words")
+        # Western letters are prepared one by one, so that words of them can go straight to the model, in half the time.
+        letters = [letter for letter in map(chr, range(256)) if letter.isalpha()]
+        self.model = self.tokenizer.model
+        self.prepared = str.maketrans({letter: self._prepared(letter) for letter in letters})
+        self.plain_letters = all(self._ids(word) == self._model_ids(word) for word in ("".join(letters), "words", *letters))
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -51,18 +57,43 @@ class WordEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _prepared(self, letter: str) -> str:
+        """A letter as the model gets it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _model_ids(self, word: str) -> list[int]:
+        """Ids of a word of Latin-1 letters."""
+        return [token.id for token in self.model.tokenize(word.translate(self.prepared))]
+
     def _word(self, word: str) -> bytes:
         return np.array(self._ids(word), "<u4").tobytes()
 
     def _letters(self, word: str) -> str:
         """``word`` without the marks after it if it else has letters only, also in lower case, or nothing."""
-        stem = word.rstrip(string.punctuation)
+        stem = word if word.isalpha() else word.rstrip(string.punctuation)
         if stem.isascii():
             return (stem.lower() if self.ignores_case else stem) if stem.isalpha() else ""
         return stem if stem.isalpha() and stem.lower().isalpha() else ""
 
     def _encode_letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words of letters only, encoded many at a time: each ends with the one token that closes a word."""
+        """Ids of words of letters only.
+
+        Words with letters beyond Latin-1 are encoded many at a time: each ends with the one token that closes a word.
+        """
+        if self.plain_letters:
+            flat, ends, plain, others = array("I"), [], [], []
+            for word in words:
+                if word.isascii() or max(word) <= "\xff":
+                    flat.extend(self._model_ids(word))
+                    ends.append(4 * len(flat))
+                    plain.append(word)
+                else:
+                    others.append(word)
+            words = others
+            data = np.array(flat, "<u4").tobytes()
+            yield from zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends)))
         for at in range(0, len(words), WORDS_AT_ONCE):
             group = words[at : at + WORDS_AT_ONCE]
             ids = np.array(self._ids(" ".join(group)), "<u4")
