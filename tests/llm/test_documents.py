@@ -90,6 +90,16 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_task_lists_the_grid_cells_of_a_whole_file(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CODES_AT_ONCE", 100, raising=False)
+    plans, written = [], simhash.cut_lineage
+    monkeypatch.setattr(simhash, "cut_lineage", lambda df, name: plans.append(df) or written(df, name))
+    fingerprint_classes(spark.range(0, 1 << 40, 1 << 30, 1).select(F.col("id").alias("fp")), 4)
+    cells = next(df for df in plans if "cell" in df.columns)
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == plan.count("RepartitionByExpression [fp") == 2
+
+
 def test_near_duplicates_join_outside_the_driver(spark, monkeypatch):
     plans, written = [], components.cut_lineage
     plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()

@@ -20,6 +20,7 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 200_000
 LOW_BITS = 0x5555555555555555
 AGREEING_GROUPS = 4  # of segments that make up a grid cell
+CODES_AT_ONCE = 20_000  # fingerprints whose grid cells one task lists
 
 
 def fingerprint_text(text: str | None, shingle_words: int = 4) -> int:
@@ -85,6 +86,16 @@ def _grid_cells(counts: Column, max_bits: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
 
 
+def _in_cells(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Every row of ``codes (fp, ...)`` once for each grid cell of its fingerprint, with the key ``cell``.
+
+    Fingerprints fill few and small files, but have many cells each.  They are dealt out first, as a
+    task that lists the cells of a whole file holds too many of them while it groups them.
+    """
+    parts = codes.count() // CODES_AT_ONCE + 1
+    return codes.repartition(parts, "fp").select("*", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
+
+
 def _near(a: str, b: str, max_bits: int) -> Column:
     """Manhattan distance of the counts first, then the exact number of differing bits."""
     bound = F.bit_count(segment_counts(F.col(a)).bitwiseXOR(segment_counts(F.col(b))))
@@ -101,14 +112,14 @@ def fingerprint_classes(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= SEGMENTS - AGREEING_GROUPS:
         raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - AGREEING_GROUPS}")
-    in_cells = nodes.select("fp", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
+    in_cells = _in_cells(nodes.select("fp"), max_bits)
     first = in_cells.groupBy("cell").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
     stars = in_cells.join(first.select("cell", "least").hint("merge"), "cell").where(_near("fp", "least", max_bits))
     grouped = connected_components(stars.select(F.col("fp").alias("a"), F.col("least").alias("b")), "simhash_stars")
     rooted = nodes.join(grouped.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
     classes = cut_lineage(rooted.select("fp", F.coalesce("root", "fp").alias("root")), "simhash_classes")
 
-    cells = classes.select("fp", "root", F.explode(_grid_cells(segment_counts(F.col("fp")), max_bits)).alias("cell"))
+    cells = _in_cells(classes, max_bits)
     mixed = cells.groupBy("cell").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     open_cells = cut_lineage(cells.join(mixed.select("cell").hint("merge"), "cell"), "simhash_cells")
     left = open_cells.select("cell", F.col("fp").alias("fp_a"), F.col("root").alias("a"))
